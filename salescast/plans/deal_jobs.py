@@ -18,6 +18,15 @@ from salescast.plans.stores import model_store, store_root
 from salescast.sources import tables
 
 
+DEAL_UPLOAD_INGEST_SQL = """
+WITH b AS (SELECT batch_id, count(*) AS rows, CAST(sum(CASE WHEN class = 1 THEN 1 ELSE 0 END) AS BIGINT) AS won,
+                  min(loaded_at) AS first_loaded_at FROM deals GROUP BY batch_id)
+SELECT batch_id, rows, won, first_loaded_at,
+       CAST(sum(rows) OVER (ORDER BY first_loaded_at, batch_id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS cumulative_rows
+FROM b
+"""
+
+
 def _current_deal_model(spark: SparkSession, data_dir: str, root: str | None) -> PipelineModel:
     store = model_store(spark, data_dir, root)
     path = store.latest("deal_model")
