@@ -24,21 +24,25 @@ def parse_order_time(c: Column | str) -> Column:
     """Parse an order date string into a zoneless timestamp, NULL when unreadable.
 
     Leading and trailing spaces are ignored. Only the two accepted shapes are read and
-    the result must be a real calendar time (no 2024-02-30, no hour 25). The parts are
-    assembled with ``try_make_timestamp_ntz`` so the session time zone plays no part.
+    the result must be a real calendar time (no 2024-02-30, no hour 25). One regular
+    expression checks the shape; the parts are then cut at fixed positions and assembled
+    with ``try_make_timestamp_ntz``, so the session time zone plays no part.
     """
     s = F.trim(_col(c))
     ok = s.rlike(ORDER_TIME_PATTERN)
+    with_time = F.length(s) == 19
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, ORDER_TIME_PATTERN, i)
-
-    def num(i: int) -> Column:
-        p = part(i)
-        return F.when(p == "", F.lit(0)).otherwise(p.cast("int"))
+    def part(pos: int, size: int) -> Column:
+        return F.substring(s, pos, size).cast("int")
 
+    seconds = F.substring(s, 18, 2).cast("decimal(16,6)")
     ts = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), num(4), num(5), num(6).cast("decimal(16,6)")
+        part(1, 4),
+        part(6, 2),
+        part(9, 2),
+        F.when(with_time, part(12, 2)).otherwise(F.lit(0)),
+        F.when(with_time, part(15, 2)).otherwise(F.lit(0)),
+        F.when(with_time, seconds).otherwise(F.lit(0).cast("decimal(16,6)")),
     )
     return F.when(ok, ts)
 

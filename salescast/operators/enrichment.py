@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from salescast.workspace import ship_package
+
 Backend = Callable[[str, bytes | None, str | None], str]
 
 OUTPUT_FIELDS = [T.StructField("reply", T.StringType()), T.StructField("error", T.StringType())]
@@ -80,6 +82,7 @@ def apply_model(requests: DataFrame, make_backend: Callable[[], Backend], prompt
                 retries: int = 2, backoff: float = 0.5) -> DataFrame:
     """Add ``reply`` and ``error`` to every request row (exactly one of them is set)."""
     schema = T.StructType(requests.schema.fields + OUTPUT_FIELDS)
+    ship_package(requests.sparkSession)
 
     def run(batches):
         backend = make_backend()

@@ -214,9 +214,17 @@ def _small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if n <= _BROADCAST_LIMIT else table
 
 
-def tokens(text: Column) -> Column:
-    """Lower-cased maximal runs of Unicode letters and digits."""
-    return F.transform(F.regexp_extract_all(text, F.lit(TOKEN), 0), lambda t: F.lower(t))
+def raw_tokens(text: Column) -> Column:
+    """Maximal runs of Unicode letters and digits, as written."""
+    return F.regexp_extract_all(text, F.lit(TOKEN), 0)
+
+
+def exploded_tokens(texts: DataFrame, keys: list[str], text: str, outer: bool = False) -> DataFrame:
+    """One row per token (lower-cased one by one, so casing never merges or splits tokens)."""
+    explode = F.explode_outer if outer else F.explode
+    return texts.select(*keys, explode(raw_tokens(F.col(text))).alias("_raw")).select(
+        *keys, F.lower("_raw").alias("_tok")
+    )
 
 
 def lexicon_sentiment(texts: DataFrame, lexicon: DataFrame, key: str = "text_id", text: str = "clean_text") -> DataFrame:
@@ -225,7 +233,7 @@ def lexicon_sentiment(texts: DataFrame, lexicon: DataFrame, key: str = "text_id"
         F.col("term").alias("_tok"),
         F.when(F.col("polarity") == "positive", F.col("weight")).otherwise(-F.col("weight")).alias("_w"),
     )
-    toks = texts.select(key, F.explode_outer(tokens(F.col(text))).alias("_tok"))
+    toks = exploded_tokens(texts, [key], text, outer=True)
     scored = toks.join(_small(words), "_tok", "left").groupBy(key).agg(
         F.coalesce(F.sum("_w"), F.lit(0.0)).alias("score"), F.count("_w").alias("matches")
     )
@@ -241,7 +249,7 @@ def lexicon_sentiment(texts: DataFrame, lexicon: DataFrame, key: str = "text_id"
 def signal_cues(texts: DataFrame, lexicon: DataFrame, keys: list[str], text: str = "transcription") -> DataFrame:
     """Occurrences and summed weight of buying-signal words per text and signal."""
     words = lexicon.where(F.col("signal").isNotNull()).select(F.col("term").alias("_tok"), "signal", "weight")
-    toks = texts.select(*keys, F.explode(tokens(F.col(text))).alias("_tok"))
+    toks = exploded_tokens(texts, keys, text)
     return (
         toks.join(_small(words), "_tok")
         .groupBy(*keys, "signal")

@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescast.workspace import ship_package
+
 HIDDEN = 64
 LAYERS = 2
 DROPOUT = 0.3
@@ -198,6 +200,7 @@ def train(spark: SparkSession, windows: DataFrame, params: dict[str, np.ndarray]
 
     ``params`` warm-starts (fine-tuning); the optimizer always starts fresh.
     """
+    ship_package(spark)
     table = prepare_windows(windows)
     n = table.count()
     if n == 0:
@@ -256,6 +259,7 @@ def rollout(spark: SparkSession, params: dict[str, np.ndarray], seeds_with_month
     max_quantity); output: (product_id, forecast_month, scaled). Batches of products run
     vectorised in NumPy on the executors.
     """
+    ship_package(spark)
     bc = spark.sparkContext.broadcast(flatten(params))
 
     def run(batches):

@@ -180,6 +180,7 @@ def volume_model_finetune(spark: SparkSession, data_dir: str, root: str | None =
     versions = _versions(spark, _model_dir(spark, data_dir, root))
     start = vm.load(spark, versions[-1]) if versions else None
     params, _, windows = _train_and_save(spark, clean, _model_dir(spark, data_dir, root), start, epochs, rate)
+    workspace.ship_package(spark)
     bc = spark.sparkContext.broadcast(vm.flatten(params))
 
     def errors(batches):
