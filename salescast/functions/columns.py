@@ -93,3 +93,15 @@ def plain_decimal_text() -> str:
 def plain_integer_text() -> str:
     """Regex for an optional sign followed by digits."""
     return r"^[+-]?\d+$"
+
+
+def pin(df, **columns: Column):
+    """Add columns that are computed once per row, however often later steps use them.
+
+    A filter on a derived column is normally pushed below the projection that derives it,
+    with the defining expression copied into the filter; for an expensive value (a parsed
+    JSON document) that means parsing it again for every use. Producing the values from a
+    one-row generator stops the copy: later steps read them as plain input columns.
+    """
+    fields = [expr.alias(name) for name, expr in columns.items()]
+    return df.select("*", F.inline(F.array(F.struct(*fields))))

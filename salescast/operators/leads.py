@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescast.functions.columns import plain_decimal_text, plain_integer_text
+from salescast.functions.columns import pin, plain_decimal_text, plain_integer_text
 
 # The declared lead fields and their types, in declared order.
 LEAD_FIELDS: list[tuple[str, str]] = [
@@ -77,7 +77,7 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     lists the failing declared fields in order; extra keys are ignored.
     """
     v = F.try_parse_json(F.col(body))
-    is_object = F.schema_of_variant(v).startswith("OBJECT") & F.regexp_replace(
+    is_object = F.schema_of_variant(F.col("_v")).startswith("OBJECT") & F.regexp_replace(
         F.col(body), r"[ \t\n\r]+$", ""
     ).endswith("}")
     oks, values = [], []
@@ -87,7 +87,7 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
         values.append(value.alias(name))
     field_errors = F.filter(F.array(*oks), lambda x: x.isNotNull())
     lead_id_sub, lead_id_t = _field(F.col("_v"), "lead_id")
-    parsed = requests.withColumn("_v", v).withColumn("_obj", is_object)
+    parsed = pin(requests, _v=v).withColumn("_obj", is_object)
     return parsed.select(
         *[c for c in requests.columns if c != body],
         F.when(F.col("_obj") & (lead_id_t == "STRING"), F.try_variant_get("_v", "$.lead_id", "string")).alias(

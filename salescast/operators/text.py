@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescast.functions import file_extension, strip_unicode
-from salescast.functions.columns import plain_decimal_text, plain_integer_text
+from salescast.functions.columns import pin, plain_decimal_text, plain_integer_text
 
 # Accepted recording suffixes and declared MIME types (case-sensitive), and the size limit.
 AUDIO_EXTENSIONS = [".mp3", ".wav", ".flac", ".aac", ".ogg", ".webm"]
@@ -93,17 +93,20 @@ def extract_reply_text(reply: Column) -> Column:
     return F.when(parsed.isNotNull(), strict).otherwise(loose)
 
 
-def reply_object(text: Column) -> tuple[Column, Column]:
-    """(VARIANT object or NULL, error) from a reply text: fenced block first, else the whole text."""
+def reply_object(text: Column) -> Column:
+    """VARIANT object of a reply text, NULL when there is none: fenced block first, else the whole text."""
     fenced = F.regexp_extract(text, FENCED_JSON, 1)
     body = F.when(fenced != "", fenced).otherwise(strip_unicode(text))
     parsed = parse_json(body)
-    obj = F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
-    error = (
-        F.when(text.isNull() | (strip_unicode(text) == ""), F.lit("empty_reply"))
+    return F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
+
+
+def reply_error(text: Column, obj: Column) -> Column:
+    """'empty_reply' for a missing or blank text, 'unparseable' when no JSON object was found."""
+    return (
+        F.when(text.isNull() | text.rlike(r"(?U)^\s*$"), F.lit("empty_reply"))
         .when(obj.isNull(), F.lit("unparseable"))
     )
-    return obj, error
 
 
 def _key(obj: Column, name: str) -> tuple[Column, Column]:
@@ -118,7 +121,8 @@ def parse_lead_replies(replies: DataFrame, text: str = "text") -> DataFrame:
     toward zero; a string of sign and digits is read as an integer; anything else is
     ``bad_score``. On an error all three fields are NULL.
     """
-    obj, err = reply_object(F.col(text))
+    obj = reply_object(F.col(text))
+    err = reply_error(F.col(text), F.col("_obj"))
     score_sub, score_t = _key(F.col("_obj"), "score")
     num = F.try_variant_get(F.col("_obj"), "$.score", "double")
     stext = F.try_variant_get(F.col("_obj"), "$.score", "string")
@@ -127,7 +131,7 @@ def parse_lead_replies(replies: DataFrame, text: str = "text") -> DataFrame:
         .when(score_t.rlike(_NUMBER_TYPE), F.when(F.abs(num) < 2147483648.0, num.cast("int")))
         .when((score_t == "STRING") & stext.rlike(plain_integer_text()), stext.try_cast("int"))
     )
-    staged = replies.withColumn("_obj", obj).withColumn("_err", err)
+    staged = pin(replies, _obj=obj).withColumn("_err", err)
     staged = staged.withColumn("_score", score).withColumn(
         "_err", F.coalesce(F.col("_err"), F.when(F.col("_score").isNull(), F.lit("bad_score")))
     )
@@ -161,7 +165,8 @@ def validate_lead_verdicts(parsed: DataFrame) -> DataFrame:
 
 def parse_sentiment_replies(replies: DataFrame, text: str = "text") -> DataFrame:
     """Sentiment label, explanation and confidence of sentiment replies, first failure wins."""
-    obj, err = reply_object(F.col(text))
+    obj = reply_object(F.col(text))
+    err = reply_error(F.col(text), F.col("_obj"))
     o = F.col("_obj")
     s_sub, s_t = _key(o, "sentiment")
     e_sub, e_t = _key(o, "explanation")
@@ -178,7 +183,7 @@ def parse_sentiment_replies(replies: DataFrame, text: str = "text") -> DataFrame
         F.when((e_t != "STRING") | e_sub.isNull(), F.lit("bad_explanation")),
         F.when(confidence.isNull(), F.lit("bad_confidence")),
     )
-    staged = replies.withColumn("_obj", obj).withColumn("_err", err)
+    staged = pin(replies, _obj=obj).withColumn("_err", err)
     staged = staged.withColumn("error", error)
     ok = F.col("error").isNull()
     return staged.select(

@@ -55,7 +55,10 @@ def customer_demand_training(spark: SparkSession, data_dir: str, root: str | Non
             F.sum((F.col("kind") == "product").cast("long")).alias("products"),
         )
     )
-    return spark.createDataFrame(counts.collect(), counts.schema)
+    result = spark.createDataFrame(counts.collect(), counts.schema)
+    panel.unpersist()
+    dictionary.unpersist()
+    return result
 
 
 def customer_demand_forecast(spark: SparkSession, data_dir: str, year: int = FORECAST_YEAR,
@@ -123,6 +126,8 @@ def customer_demand_retrain(spark: SparkSession, data_dir: str, batch_id: int |
     classifier, regressor = _fit_pair(split, settings)
     models.save_demand_bundle(model_store(spark, data_dir, root), classifier, regressor, dictionary)
     total = split.count()
+    split.unpersist()
+    dictionary.unpersist()
     return spark.createDataFrame(
         [(total, float(quality["order_prediction_accuracy"]), float(quality["quantity_mae"]))],
         "total_training_records bigint, order_prediction_accuracy double, quantity_mae double",
