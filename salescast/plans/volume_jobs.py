@@ -103,7 +103,7 @@ def product_volume_forecast(spark: SparkSession, data_dir: str, year: int = TARG
     monthly = oops.monthly_product_volume(clean)
     scaled = sops.scaled_monthly_volume(monthly)
     seeds = sops.seed_windows(scaled)
-    horizon = sops.forecast_horizon(clean, sops.product_universe(clean, products), year, month)
+    horizon = sops.forecast_horizon(monthly, sops.product_universe(monthly, products), year, month)
     params = _load_or_train(spark, data_dir, root, clean)
     steps = horizon.groupBy("product_id").agg(F.array_sort(F.collect_list("forecast_month")).alias("months"))
     seeded = seeds.join(steps, "product_id")
