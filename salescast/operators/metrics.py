@@ -6,10 +6,11 @@ distinct score), so no group's rows are ever gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescast.functions import round_half_even
+from salescast.operators.ranking import running_sum_below
 
 
 def _div(a: Column, b: Column) -> Column:
@@ -20,16 +21,18 @@ def _div(a: Column, b: Column) -> Column:
 def roc_auc(scored: DataFrame, group: str, score: str, label: str) -> DataFrame:
     """Chance a random positive outscores a random negative (ties half), per group.
 
-    Rows are first counted per (group, distinct score); the running count of negatives
-    below each score runs over distinct scores only. NULL when a class is absent.
+    Rows are first counted per (group, distinct score); the count of negatives below each
+    score is a range-partitioned running sum, so no group's scores sit in one task. NULL
+    when a class is absent.
     """
     per_score = scored.groupBy(group, score).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("_pos"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).alias("_neg"),
     )
-    w = Window.partitionBy(group).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    below = F.coalesce(F.sum("_neg").over(w), F.lit(0))
-    pairs = per_score.select(group, "_pos", "_neg", (F.col("_pos") * (below + F.col("_neg") * 0.5)).alias("_wins"))
+    ranked = running_sum_below(per_score, group, score, "_neg")
+    pairs = ranked.select(
+        group, "_pos", "_neg", (F.col("_pos") * (F.col("_below") + F.col("_neg") * 0.5)).alias("_wins")
+    )
     return pairs.groupBy(group).agg(
         F.when(
             (F.sum("_pos") > 0) & (F.sum("_neg") > 0),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from salescast.functions import month_start, parse_order_time
 
 ORDER_KEY = ["customer_id", "product_id", "order_time", "quantity"]
+BROADCAST_ROWS = 2_000_000
 CLEAN_COLUMNS = ["customer_id", "product_id", "order_time", "order_month", "quantity", "batch_id"]
 RAW_COLUMNS = ["customer_id", "product_id", "order_date", "quantity", "last_refill_date", "batch_id", "received_at"]
 
@@ -22,6 +23,11 @@ RAW_COLUMNS = ["customer_id", "product_id", "order_date", "quantity", "last_refi
 REJECT_REASONS = ["bad_date", "missing_customer", "missing_product", "missing_quantity", "non_positive_quantity"]
 
 
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it; larger frames are left to the planner."""
+    return F.broadcast(df) if df.count() <= limit else df
+
+
 def reject_reason(raw: DataFrame) -> Column:
     """First failed check of a raw order line, NULL when the line is clean."""
     t = parse_order_time("order_date")
@@ -100,11 +106,11 @@ def zero_filled_grid(cells: DataFrame, row_key: str, col_key: str, value: str) -
     """Long form of a pivot: every ``row_key`` x every ``col_key`` seen in ``cells``, 0 where empty.
 
     ``cells`` is already aggregated (one row per pair), so both key lists are small; the
-    column keys are broadcast to the row keys.
+    column keys are broadcast to the row keys once their count is checked.
     """
     rows = cells.select(row_key).distinct()
     cols = cells.select(col_key).distinct()
-    grid = rows.crossJoin(F.broadcast(cols))
+    grid = rows.crossJoin(broadcast_if_small(cols))
     return (
         grid.join(cells.select(row_key, col_key, value), [row_key, col_key], "left")
         .select(row_key, col_key, F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias(value))

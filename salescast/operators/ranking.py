@@ -95,3 +95,34 @@ def smallest_per_group(df: DataFrame, group: str, key: str, quota: DataFrame, fr
         .drop("_lo", "_hi", "_k")
     )
     return flagged_band.unionByName(outside)
+
+
+def running_sum_below(df: DataFrame, group: str, order: str, value: str, partitions: int | None = None) -> DataFrame:
+    """Add ``_below``: the sum of ``value`` over rows of the same group with a smaller ``order``.
+
+    ``df`` holds one row per (group, order). Rows are range-partitioned on (group, order);
+    each partition sums locally and adds the totals of the same group in earlier
+    partitions (per-partition totals are the only rows that reach the driver), so a
+    group with millions of distinct ``order`` values is never held by one task.
+    """
+    spark = df.sparkSession
+    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = df.repartitionByRange(n, group, order).withColumn("_pid", F.spark_partition_id())
+    totals = ranged.groupBy("_pid", group).agg(F.sum(value).alias("_t")).collect()
+    by_group: dict = {}
+    for r in totals:
+        by_group.setdefault(r[group], []).append((r["_pid"], r["_t"] or 0))
+    offsets = []
+    for g, parts in by_group.items():
+        parts.sort()
+        acc = 0
+        for pid, t in parts:
+            offsets.append((g, pid, float(acc)))
+            acc += t
+    schema = df.schema[group].dataType.simpleString()
+    off = spark.createDataFrame(offsets, f"{group} {schema}, _pid int, _offset double")
+    w = Window.partitionBy("_pid", group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(w), F.lit(0)))
+    return local.join(F.broadcast(off), [group, "_pid"]).withColumn(
+        "_below", F.col("_offset") + F.col("_local")
+    ).drop("_pid", "_local", "_offset")

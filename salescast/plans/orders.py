@@ -128,6 +128,20 @@ SELECT customer_id, product_id, order_time, quantity,
 FROM ({_CLEAN_WITH_RECEIPT_SQL}) GROUP BY customer_id, product_id, order_time, quantity
 """
 
+ORDER_UPLOAD_MERGE_SQL = f"""
+WITH u AS (SELECT batch_id, min(received_at) AS t FROM order_lines GROUP BY batch_id),
+b AS (SELECT batch_id AS upload, t AS upload_start FROM u ORDER BY t DESC, batch_id DESC LIMIT 1),
+c AS ({_CLEAN_WITH_RECEIPT_SQL}),
+g AS (SELECT c.*, c.received_at < b.upload_start AS in_history, c.batch_id = b.upload AS in_upload
+      FROM c CROSS JOIN b WHERE c.received_at < b.upload_start OR c.batch_id = b.upload),
+o AS (SELECT customer_id, product_id, order_time, quantity, bool_or(in_history) AS any_history
+      FROM g GROUP BY customer_id, product_id, order_time, quantity),
+k AS (SELECT DISTINCT customer_id AS known FROM g WHERE in_history)
+SELECT o.customer_id, o.product_id, o.order_time, o.quantity,
+       CASE WHEN any_history THEN 'history' ELSE 'upload' END AS source, k.known IS NULL AS new_customer
+FROM o LEFT JOIN k ON k.known = o.customer_id
+"""
+
 GAP_FILLED_MONTHLY_VOLUME_SQL = f"""
 WITH m AS ({MONTHLY_PRODUCT_VOLUME_SQL}),
 s AS (SELECT product_id, min(order_month) AS lo, max(order_month) AS hi FROM m GROUP BY 1),

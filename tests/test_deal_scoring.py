@@ -73,3 +73,20 @@ def test_against_python_validator(spark, odd_dir):
     bodies = {r.request_id: r.body for r in df.unionByName(extra).collect()}
     for r in out:
         assert list(r.errors) == _python_errors(bodies[r.request_id]), bodies[r.request_id]
+
+
+def test_auc_matches_pairwise_count_across_partitions(spark):
+    import random
+
+    from salescast.operators import metrics
+
+    rng = random.Random(7)
+    rows = [("a", round(rng.random(), 2), rng.randint(0, 1)) for _ in range(3000)]
+    rows += [("b", 0.5, 1), ("b", 0.5, 0), ("b", 0.7, 1)]
+    df = spark.createDataFrame(rows, "g string, p double, y int")
+    got = {r.g: r.roc_auc for r in metrics.roc_auc(df, "g", "p", "y").collect()}
+    for g in ("a", "b"):
+        pos = [p for gg, p, y in rows if gg == g and y == 1]
+        neg = [p for gg, p, y in rows if gg == g and y == 0]
+        wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
+        assert got[g] == pytest.approx(wins / (len(pos) * len(neg)))

@@ -23,6 +23,7 @@ CASES = [
     ("customer_monthly_volume", q.CUSTOMER_MONTHLY_VOLUME_SQL),
     ("dedupe_order_lines", q.DEDUPE_ORDER_LINES_SQL),
     ("gap_filled_monthly_volume", q.GAP_FILLED_MONTHLY_VOLUME_SQL),
+    ("order_upload_merge", q.ORDER_UPLOAD_MERGE_SQL),
     ("customer_month_nested", q.CUSTOMER_MONTH_NESTED_SQL),
 ]
 
