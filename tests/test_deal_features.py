@@ -76,6 +76,7 @@ def test_band_ranking_on_a_large_group(spark):
 
 
 def test_split_quota_and_reproducibility(spark):
+    # made-up labelled rows for the test
     rows = [(i, 1 if i < 6 else 0) for i in range(15)]
     df = spark.createDataFrame(rows, "k int, class int")
     a = ops.train_test_split(df, "class", ["k"])

@@ -56,6 +56,7 @@ RAW_SCHEMA = (
 
 
 def _raw(spark, rows):
+    # made-up order lines for the test, loaded in one upload
     t = dt.datetime(2024, 7, 4)
     return spark.createDataFrame([(*r, 1, t) for r in rows], RAW_SCHEMA)
 

@@ -67,6 +67,7 @@ def test_lead_reply_cases(spark):
 
 
 def test_sentiment_reply_cases(spark):
+    # made-up model replies for the test
     cases = [
         ('{"sentiment": "positive", "explanation": "e", "confidence_score": 1.4}', ("positive", 1.4, None)),
         ('{"sentiment": "mixed", "explanation": "e", "confidence_score": 0.5}', (None, None, "bad_sentiment")),
@@ -84,6 +85,7 @@ def test_sentiment_reply_cases(spark):
 
 
 def test_recording_edge_cases(spark):
+    # made-up recording listings for the test
     big = 20 * 1024 * 1024
     rows = [
         (1, "a.WAV", "audio/wav", big),
@@ -106,6 +108,7 @@ def test_recording_edge_cases(spark):
 
 
 def test_text_screening_white_space(spark):
+    # made-up customer texts for the test
     rows = [(1, None), (2, ""), (3, " \t\n 　 "), (4, "  Hi there \n")]
     df = spark.createDataFrame(rows, "text_id long, text string")
     out = {r.text_id: r for r in ops.screen_texts(df).collect()}
