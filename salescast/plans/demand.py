@@ -93,4 +93,5 @@ def demand_scoring_grid(
 
 def demand_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel rows marked train or valid (last three months)."""
-    return ops.holdout_split(ops.demand_panel(_clean(spark, data_dir)))
+    clean = _clean(spark, data_dir)
+    return ops.holdout_split(ops.demand_panel(clean), lines=ops.cells(clean))

@@ -120,7 +120,7 @@ def customer_demand_retrain(spark: SparkSession, data_dir: str, batch_id: int |
     merged = spark.read.parquet(history_path)
     dictionary = dops.customer_product_codes(merged).persist()
     panel = dops.with_codes(dops.demand_panel(merged), dictionary)
-    split = dops.holdout_split(panel).persist()
+    split = dops.holdout_split(panel, lines=merged).persist()
     classifier, regressor = _fit_pair(split.where("split = 'train'"), settings)
     quality = models.demand_quality(classifier, regressor, split.where("split = 'valid'")).first()
     classifier, regressor = _fit_pair(split, settings)
