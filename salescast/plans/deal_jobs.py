@@ -59,7 +59,10 @@ def deal_batch_scoring(spark: SparkSession, data_dir: str, root: str | None = No
 
 
 def upload_order(deals: DataFrame) -> DataFrame:
-    """Uploads in load order: (batch_id, first_loaded_at, load_rank), ties by batch id."""
+    """Uploads in load order: (batch_id, first_loaded_at, load_rank), ties by batch id.
+
+    The rank runs over one aggregated row per upload, never over deal rows.
+    """
     first = deals.groupBy("batch_id").agg(F.min("loaded_at").alias("first_loaded_at"))
     w = Window.orderBy("first_loaded_at", "batch_id")
     return first.withColumn("load_rank", F.row_number().over(w))
@@ -80,7 +83,10 @@ def read_master(spark: SparkSession, master: str) -> DataFrame:
 
 
 def master_summary(master: DataFrame) -> DataFrame:
-    """Per batch in the master: rows, won, first load time and the cumulative size in load order."""
+    """Per batch in the master: rows, won, first load time and the cumulative size in load order.
+
+    The running total runs over one aggregated row per upload, never over deal rows.
+    """
     per = master.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum((F.col("class") == 1).cast("long")).alias("won"),
