@@ -16,7 +16,6 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -121,8 +120,3 @@ def word_list_backend_factory(lexicon_rows: list[tuple[str, str, float]]) -> Cal
     words = {t: (w if p == "positive" else -w) for t, p, w in lexicon_rows if p in ("positive", "negative")}
     return lambda: WordListBackend(words)
 
-
-def empty_replies(requests: DataFrame) -> DataFrame:
-    """The output schema with no rows (for planning without calling a model)."""
-    schema = T.StructType(requests.schema.fields + OUTPUT_FIELDS)
-    return requests.sparkSession.createDataFrame(pd.DataFrame(columns=[f.name for f in schema.fields]), schema)
