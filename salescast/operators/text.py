@@ -23,8 +23,10 @@ MAX_RECORDING_BYTES = 20 * 1024 * 1024
 
 SENTIMENT_LABELS = ["positive", "neutral", "negative"]
 
-# A fenced JSON block: the first object between an opening json fence and its closing fence.
-FENCED_JSON = r"(?s)```json\s*(\{.*?\})\s*```"
+# A fenced JSON block: the first opening json fence up to the next fence; its object runs
+# from the block's first { to its last }.
+FENCED_BLOCK = r"(?s)```json(.*?)```"
+BLOCK_OBJECT = r"(?s)(\{.*\})"
 # The first "text" value of a reply that is not valid JSON.
 LOOSE_TEXT = r"\"text\":\s*\"([^\"]+)\""
 # Tokens: maximal runs of Unicode letters and digits.
@@ -95,8 +97,9 @@ def extract_reply_text(reply: Column) -> Column:
 
 def reply_object(text: Column) -> Column:
     """VARIANT object of a reply text, NULL when there is none: fenced block first, else the whole text."""
-    fenced = F.regexp_extract(text, FENCED_JSON, 1)
-    body = F.when(fenced != "", fenced).otherwise(strip_unicode(text))
+    has_block = text.rlike(FENCED_BLOCK)
+    block_object = F.regexp_extract(F.regexp_extract(text, FENCED_BLOCK, 1), BLOCK_OBJECT, 1)
+    body = F.when(has_block, block_object).otherwise(strip_unicode(text))
     parsed = parse_json(body)
     return F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
 

@@ -51,6 +51,8 @@ LEAD_CASES = [
     ('Error: quota exceeded "text": "{\\"score\\": 3}', (None, None, None, "unparseable")),
     ('not json "text": "{}" tail', ("", 0, "", None)),
     (_envelope('prose ```json\n{"score": -3, "explanation": "x"}\n``` more'), ("", -3, "x", None)),
+    (_envelope('```json\nnote first: {"score": 9, "explanation": "in"} trailing\n``` ```json\n{"score": 1}\n```'),
+     ("", 9, "in", None)),
 ]
 
 
