@@ -276,6 +276,8 @@ def customer_month_nested(clean: DataFrame, year: int, month: int, first_n: int
     """First ``first_n`` customers by id with a product -> units map for one month.
 
     ``total_units`` and ``total_customers`` cover every customer of the month, before the cut.
+    The first ids are a distributed top-k over distinct customers; maps are built for
+    those ``first_n`` customers only.
     """
     first_day = dt.date(year, month, 1)
     month_lines = clean.where(F.col("order_month") == F.lit(first_day))
@@ -284,9 +286,9 @@ def customer_month_nested(clean: DataFrame, year: int, month: int, first_n: int
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_units"),
         F.count_distinct("customer_id").alias("total_customers"),
     )
-    nested = cells.groupBy("customer_id").agg(
+    first_ids = cells.select("customer_id").distinct().orderBy("customer_id").limit(first_n)
+    nested = cells.join(F.broadcast(first_ids), "customer_id").groupBy("customer_id").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("product_id", F.col("quantity").cast("bigint")))))
         .alias("products")
     )
-    first = nested.orderBy("customer_id").limit(first_n)
-    return first.crossJoin(F.broadcast(totals)).select("customer_id", "products", "total_units", "total_customers")
+    return nested.crossJoin(F.broadcast(totals)).select("customer_id", "products", "total_units", "total_customers")
