@@ -135,3 +135,27 @@ def test_approx_active_customers_within_ten_percent(spark, sf_dir):
     )
     assert bad.count() == 0
     assert approx.count() == exact.count()
+
+
+def test_hot_customer_results_match_plain_python(spark):
+    # made-up order lines for the test: one customer holds a third of all lines
+    rows = []
+    for i in range(3000):
+        cust = "HOT" if i % 3 == 0 else f"C{i % 97:03d}"
+        day = 1 + i % 28
+        rows.append((cust, f"P{i % 5}", f"2024-{1 + i % 12:02d}-{day:02d} 10:00:00", float(1 + i % 4), None,
+                     1 + i % 4, dt.datetime(2024, 1 + i % 4, 1)))
+    rows += rows[:300]  # re-sent copies
+    raw = spark.createDataFrame(rows, RAW_SCHEMA).repartition(7)
+    clean = ops.clean_order_lines(raw, ("received_at",))
+    monthly = {(r.product_id, r.order_month.month): r.quantity for r in ops.monthly_product_volume(clean).collect()}
+    expected: dict = {}
+    for c, p, d, q, _, _, _ in rows:
+        key = (p, int(d[5:7]))
+        expected[key] = expected.get(key, 0) + int(q)
+    assert monthly == expected
+    distinct = {(c, p, d, q) for c, p, d, q, _, _, _ in rows}
+    assert ops.dedupe_order_lines(clean).count() == len(distinct)
+    merged = ops.order_upload_merge(raw, 4).collect()
+    hot = [r for r in merged if r.customer_id == "HOT"]
+    assert hot and all(not r.new_customer for r in hot)
