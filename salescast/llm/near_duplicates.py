@@ -154,7 +154,7 @@ def _between_components(members: DataFrame, flips: int) -> DataFrame:
     sizes = members.groupBy("band", "component").count()
     buckets = sizes.groupBy("band").agg(F.sum("count").alias("n"), F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("kinds"))
     buckets = buckets.where("kinds > 1").select("band", F.col("top.component").alias("main"), "n", (F.col("n") - F.col("top.count")).alias("others"))
-    cells = lambda rows: F.ceil(F.col(rows) / BLOCK).cast("int")
+    cells = lambda rows: F.ceil(F.col(rows) / BLOCK).cast("int")
     rows = members.join(buckets, "band").withColumn("block", F.xxhash64("node"))
     every = F.sequence(F.lit(0), cells("others") - 1)
     left = rows.select("band", "node", "component", "sketch", F.pmod("block", cells("n")).cast("int").alias("i"), F.explode(every).alias("j"), F.lit(False).alias("other"))

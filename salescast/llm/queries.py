@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescast.llm import near_duplicates, repeated_passages, token_counts
+from salescast.llm import fingerprints, near_duplicates, quality_rules, repeated_passages, token_counts
 from salescast.sources.tables import read_table
 
 
@@ -24,3 +24,13 @@ def document_repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, 85 % in common."""
     return near_duplicates.near_duplicate_report(read_table(spark, data_dir, "documents"), shingle_words=3, percent=85)
+
+
+def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, votes and verdict of the quality rules for every document."""
+    return quality_rules.quality_report(read_table(spark, data_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its edited copy."""
+    return fingerprints.edited_fingerprints(read_table(spark, data_dir, "documents"))
