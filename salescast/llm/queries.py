@@ -5,8 +5,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salescast.llm import fingerprints, near_duplicates, quality_rules, repeated_passages, token_counts
+from salescast.llm import (
+    fingerprints,
+    near_duplicates,
+    quality_rules,
+    repeated_passages,
+    rule_ensemble,
+    sentence_pieces,
+    token_counts,
+    url_filter,
+)
 from salescast.sources.tables import read_table
 
 
@@ -34,3 +44,24 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of its edited copy."""
     return fingerprints.edited_fingerprints(read_table(spark, data_dir, "documents"))
+
+
+def document_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document, checked by decoding them again."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return sentence_pieces.encode_documents(read_table(spark, data_dir, "documents"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by url rules and host reputation.
+
+    The outcome of a page is the label with its id; toxic or poor pages are bad.
+    """
+    labels = read_table(spark, data_dir, "labels")
+    bad = F.greatest(F.col("toxic"), 1 - F.col("quality"))
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), labels.select(F.col("doc_id").alias("page_id"), bad.alias("bad")))
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learnt quality score of every document."""
+    return rule_ensemble.score_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
