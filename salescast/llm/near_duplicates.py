@@ -107,6 +107,7 @@ def _signatures(docs: DataFrame, size: int, bands: int) -> DataFrame:
             yield pa.record_batch(
                 {
                     "id": part.column("id"),
+                    "text_hash": part.column("text_hash"),
                     "n_shingles": pa.array(n),
                     "node": keys,
                     "bands": pa.FixedSizeListArray.from_arrays(band.T.ravel().view(np.int64), bands).cast(pa.list_(pa.int64())),
@@ -114,7 +115,7 @@ def _signatures(docs: DataFrame, size: int, bands: int) -> DataFrame:
                 }
             )
 
-    return docs.mapInArrow(sign, "id long, n_shingles long, node long, bands array<long>, sketch array<long>")
+    return docs.mapInArrow(sign, "id long, text_hash long, n_shingles long, node long, bands array<long>, sketch array<long>")
 
 
 def _shingles_of(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
@@ -182,13 +183,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     """Component of each document under links of at least ``percent`` % common shingles.
 
     Returns one row per input row: ``id`` (``doc_id``; a missing one counts as the largest
-    number), ``n_shingles``, ``node`` (key of the shingle set, null without words) and
+    number), ``text_hash``, ``n_shingles``, ``node`` (key of the shingle set, null without words) and
     ``component_id``, the smallest id reachable. Documents without words are linked to none.
     """
     spark = docs.sparkSession
     workspace.ship_package(spark)
     workspace.ensure_checkpoint_dir(spark)
-    docs = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text")
+    docs = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("text_hash"), "text")
     bands = bands_for(percent / 100)
     flips = flips_allowed(percent / 100, bands * BAND_ROWS)
     signed = _signatures(docs, shingle_words, bands).checkpoint()
@@ -212,10 +213,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     links = links.union(_confirmed(more, sets, percent))
 
     labels = connected_components(links)
-    out = signed.select("id", "n_shingles", "node").join(labels, "node", "left")
+    out = signed.select("id", "text_hash", "n_shingles", "node").join(labels, "node", "left")
     out = out.withColumn("component", F.coalesce("component", "node"))
     smallest = out.where("component is not null").groupBy("component").agg(F.min("id").alias("first_id"))
-    return out.join(smallest, "component", "left").select("id", "n_shingles", "node", F.coalesce("first_id", "id").alias("component_id"))
+    return out.join(smallest, "component", "left").select("id", "text_hash", "n_shingles", "node", F.coalesce("first_id", "id").alias("component_id"))
 
 
 def near_duplicate_report(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -231,3 +232,17 @@ def near_duplicate_report(docs: DataFrame, shingle_words: int = 5, percent: int
         F.nullif("component_id", missing).alias("component_id"),
         (F.col("id") == F.col("component_id")).alias("kept"),
     )
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The document with the smallest ``doc_id`` of each group; columns stay as they are.
+
+    Of rows that share both ``doc_id`` and text one stays. Documents without words stay.
+    """
+    keys = ["_dup_id", "_dup_text"]
+    keyed = docs.withColumns({"_dup_id": F.coalesce("doc_id", F.lit(NO_ID)), "_dup_text": F.xxhash64("text")})
+    groups = near_duplicate_groups(docs, shingle_words, percent).where("node is not null")
+    rows = groups.select("component_id", F.struct("id", "text_hash").alias("row")).distinct()
+    first = rows.groupBy("component_id").agg(F.min("row").alias("first"))
+    gone = rows.join(first, "component_id").where("row != first").select(F.col("row.id").alias("_dup_id"), F.col("row.text_hash").alias("_dup_text"))
+    return keyed.join(gone, keys, "left_anti").dropDuplicates(keys).select(*docs.columns)

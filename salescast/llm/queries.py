@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from salescast.llm import (
     fingerprints,
     near_duplicates,
+    packing,
     quality_rules,
     repeated_passages,
     rule_ensemble,
     sentence_pieces,
+    surrogates,
     token_counts,
     url_filter,
 )
@@ -65,3 +67,14 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learnt quality score of every document."""
     return rule_ensemble.score_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def document_surrogates(spark: SparkSession, data_dir: str, key: str = "change-me") -> DataFrame:
+    """Every document with its personal data replaced; ``key`` keeps the replacements secret."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return surrogates.with_surrogates(docs, key.encode(), count="n_replaced")
+
+
+def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 to 16,384 characters."""
+    return packing.packed_texts(read_table(spark, data_dir, "documents"))
