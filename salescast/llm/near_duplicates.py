@@ -2,11 +2,11 @@
 full shingle sets confirm them.
 
 Documents with equal shingle sets are one node from the start, so thousands of copies cost as
-much as one text. In every band bucket each node is first compared with the smallest node
-only; the confirmed links join most of a group. Then the buckets that still hold several
-components are searched completely between these components, in blocks of bounded size. No
-link that could join two components is left out, yet the pairs inside a component are never
-listed.
+much as one text. Nodes that share band buckets, also through others, form a cluster. Each
+node is first compared with one other only, the smallest in any of its buckets; the confirmed
+links join most of a group. What is still apart in a cluster is then compared completely, in
+blocks of bounded size that bring their shingle sets along. No link that could join two
+components is left out, yet pairs inside a component are neither listed nor compared.
 """
 
 from __future__ import annotations
@@ -146,37 +146,50 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
-def _between_components(members: DataFrame, flips: int) -> DataFrame:
-    """Pairs of different components in one bucket whose sketches are close enough.
-
-    The members outside a bucket's largest component are compared with all members, block by
-    block. ``members`` has ``band``, ``node``, ``component`` and ``sketch``.
+def _links_in_block(cell: pa.Table, flips: int, percent: int) -> pa.Table:
+    """Confirmed links that join components of one block; ``other`` marks the members to compare with all."""
+    other = cell.column("other").to_numpy()
+    node, root = cell.column("node").to_numpy(), cell.column("component").to_numpy().copy()
+    sketch = np.array(cell.column("sketch").to_pylist(), dtype=np.int64).reshape(-1, SKETCH_WORDS).view(np.uint64)
+    sets = cell.column("shingles").combine_chunks()
+    begin, values = sets.offsets.to_numpy(), sets.values.to_numpy().view(np.uint64)  # as which they are sorted
+    size = np.diff(begin)
+    members = np.flatnonzero(~other)
+    found = []
+    for k in np.flatnonzero(other):
+        apart = members[root[members] != root[k]]
+        apart = apart[100 * np.minimum(size[apart], size[k]) >= percent * np.maximum(size[apart], size[k])]
+        differ = np.bitwise_count(sketch[apart] ^ sketch[k]).sum(axis=1)
+        near = apart[differ <= flips][np.argsort(differ[differ <= flips], kind="stable")]
+        own = values[begin[k] : begin[k + 1]]
+        for m in near:
+            if root[m] != root[k]:
+                theirs = values[begin[m] : begin[m + 1]]
+                common = np.count_nonzero(own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs)
+                if 100 * common >= percent * (len(own) + len(theirs) - common):
+                    found.append((node[k], node[m]))
+                    root[root == root[m]] = root[k]
+    a, b = np.array(found, dtype=np.int64).reshape(-1, 2).T
+    return pa.table({"a": pa.array(a), "b": pa.array(b)})
+
+
+def _links_between(members: DataFrame, flips: int, percent: int) -> DataFrame:
+    """Links between different components of one cluster.
+
+    The members outside a cluster's largest component are compared with all members, block by
+    block. ``members`` has ``cluster``, ``node``, ``component``, ``sketch`` and ``shingles``.
     """
-    sizes = members.groupBy("band", "component").count()
-    buckets = sizes.groupBy("band").agg(F.sum("count").alias("n"), F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("kinds"))
-    buckets = buckets.where("kinds > 1").select("band", F.col("top.component").alias("main"), "n", (F.col("n") - F.col("top.count")).alias("others"))
+    sizes = members.groupBy("cluster", "component").count()
+    clusters = sizes.groupBy("cluster").agg(F.sum("count").alias("n"), F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("kinds"))
+    clusters = clusters.where("kinds > 1").select("cluster", F.col("top.component").alias("main"), "n", (F.col("n") - F.col("top.count")).alias("others"))
     cells = lambda rows: F.ceil(F.col(rows) / BLOCK).cast("int")
-    rows = members.join(buckets, "band").withColumn("block", F.xxhash64("node"))
-    every = F.sequence(F.lit(0), cells("others") - 1)
-    left = rows.select("band", "node", "component", "sketch", F.pmod("block", cells("n")).cast("int").alias("i"), F.explode(every).alias("j"), F.lit(False).alias("other"))
-    outside = rows.where("component != main")
-    every = F.sequence(F.lit(0), cells("n") - 1)
-    right = outside.select("band", "node", "component", "sketch", F.explode(every).alias("i"), F.pmod("block", cells("others")).cast("int").alias("j"), F.lit(True).alias("other"))
-
-    def compare(cell: pa.Table) -> pa.Table:
-        other = cell.column("other").to_numpy()
-        node, component = cell.column("node").to_numpy(), cell.column("component").to_numpy()
-        sketch = np.array(cell.column("sketch").to_pylist(), dtype=np.int64).reshape(-1, SKETCH_WORDS)
-        members = np.flatnonzero(~other)
-        found = [np.zeros((2, 0), np.int64)]
-        for k in np.flatnonzero(other):
-            differ = np.bitwise_count(sketch[members] ^ sketch[k]).sum(axis=1)
-            near = members[(differ <= flips) & (component[members] != component[k])]
-            found.append(np.stack([node[near], np.full(len(near), node[k])]))
-        a, b = np.concatenate(found, axis=1)
-        return pa.table({"a": pa.array(np.maximum(a, b)), "b": pa.array(np.minimum(a, b))})
-
-    return left.union(right).groupBy("band", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+    all_cells = lambda rows: F.explode(F.sequence(F.lit(0), cells(rows) - 1))
+    own_cell = lambda rows: F.pmod(F.xxhash64("node"), cells(rows)).cast("int")
+    rows = members.join(clusters, "cluster")
+    columns = ["cluster", "node", "component", "sketch", "shingles"]
+    every = rows.select(*columns, own_cell("n").alias("i"), all_cells("others").alias("j"), F.lit(False).alias("other"))
+    outside = rows.where("component != main").select(*columns, all_cells("n").alias("i"), own_cell("others").alias("j"), F.lit(True).alias("other"))
+    return every.union(outside).groupBy("cluster", "i", "j").applyInArrow(lambda cell: _links_in_block(cell, flips, percent), "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -197,22 +210,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     nodes = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
     placed = nodes.select("node", F.explode("bands").alias("band"))
     shared = placed.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead < last").select("band", "lead")
-    members = placed.join(shared, "band").checkpoint()
-    close = members.select("node").distinct().join(nodes, "node").checkpoint()
+    together = placed.join(shared, "band").where("node != lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).distinct().checkpoint()
+    clusters = connected_components(together).withColumnRenamed("component", "cluster")
+    close = clusters.join(nodes, "node").checkpoint()
     sets = _shingles_of(docs, close, shingle_words).checkpoint()
 
-    sketches = close.select("node", "sketch")
-    pairs = members.where("node != lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).distinct()
-    pairs = pairs.join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("x")), "a")
-    pairs = pairs.join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("y")), "b")
-    links = _confirmed(pairs.where(_flips("x", "y") <= flips).select("a", "b"), sets, percent).checkpoint()
-
-    labels = connected_components(links)
-    labelled = members.select("band", "node").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    more = _between_components(labelled.join(sketches, "node"), flips)
-    links = links.union(_confirmed(more, sets, percent))
+    first = together.groupBy("a").agg(F.min("b").alias("b"))
+    for side, name in (("a", "x"), ("b", "y")):
+        first = first.join(close.select(F.col("node").alias(side), F.col("sketch").alias(name)), side)
+    links = _confirmed(first.where(_flips("x", "y") <= flips).select("a", "b"), sets, percent).checkpoint()
 
-    labels = connected_components(links)
+    apart = close.select("cluster", "node", "sketch").join(connected_components(links), "node", "left")
+    apart = apart.withColumn("component", F.coalesce("component", "node")).join(sets, "node")
+    labels = connected_components(links.union(_links_between(apart, flips, percent)))
     out = signed.select("id", "text_hash", "n_shingles", "node").join(labels, "node", "left")
     out = out.withColumn("component", F.coalesce("component", "node"))
     smallest = out.where("component is not null").groupBy("component").agg(F.min("id").alias("first_id"))
