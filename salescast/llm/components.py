@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from salescast import workspace
 
 
+#: Links that one task handles; link tables are small beside the corpus they come from.
+TASK_ROWS = 1_000_000
+
+
 def _state(links: DataFrame) -> tuple:
     """Changes whenever the set of links changes."""
     return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.col("b").cast("decimal(38,0)"))).first())
@@ -26,10 +30,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while (now := _state(links)) != before:
         before = now
-        both = links.union(links.select("b", "a"))
-        smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        links = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        smallest = links.groupBy("a").agg(F.min("b").alias("m"))
+        tasks = 1 + now[0] // TASK_ROWS
+        links = links.coalesce(tasks)
+        both = links.union(links.select("b", "a")).coalesce(tasks)
+        smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")).coalesce(tasks)
+        links = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).coalesce(tasks).distinct().coalesce(tasks)
+        smallest = links.groupBy("a").agg(F.min("b").alias("m")).coalesce(tasks)
         moved = links.join(smallest, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = moved.union(smallest).distinct().checkpoint()
+        links = moved.union(smallest).coalesce(tasks).distinct().coalesce(tasks).checkpoint()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
