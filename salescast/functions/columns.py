@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted order-date shapes: "yyyy-MM-dd HH:mm:ss" or a bare "yyyy-MM-dd" (midnight).
-ORDER_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?$"
+ORDER_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):([0-5]\d))?\z"
 
 # Any Unicode white space (Java regex with UNICODE_CHARACTER_CLASS).
 _UNICODE_EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -87,12 +87,12 @@ def uniform_hash(*cols: Column | str, seed: int = 42) -> Column:
 
 def plain_decimal_text() -> str:
     """Regex for a plain decimal number: sign, digits, optional fraction and exponent."""
-    return r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+    return r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def plain_integer_text() -> str:
     """Regex for an optional sign followed by digits."""
-    return r"^[+-]?\d+$"
+    return r"^[+-]?\d+\z"
 
 
 def pin(df, **columns: Column):

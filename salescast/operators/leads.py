@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescast.functions.columns import pin, plain_decimal_text, plain_integer_text
+from salescast.operators.text import parse_json
 
 # The declared lead fields and their types, in declared order.
 LEAD_FIELDS: list[tuple[str, str]] = [
@@ -76,10 +77,8 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     A body that is not a JSON object gives ``errors = ['body']``. Otherwise ``errors``
     lists the failing declared fields in order; extra keys are ignored.
     """
-    v = F.try_parse_json(F.col(body))
-    is_object = F.schema_of_variant(F.col("_v")).startswith("OBJECT") & F.regexp_replace(
-        F.col(body), r"[ \t\n\r]+$", ""
-    ).endswith("}")
+    v = parse_json(F.col(body))
+    is_object = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
     oks, values = [], []
     for name, kind in LEAD_FIELDS:
         ok, value = _checked(F.col("_v"), name, kind)

@@ -81,17 +81,20 @@ def rejected_order_lines(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS, reject_reason(raw).alias("reason")).where(F.col("reason").isNotNull())
 
 
+def _midnight(day: dt.date) -> Column:
+    """Start of a day as a zoneless timestamp; from text, so the session time zone plays no part."""
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
 def order_lines_in_period(
     clean: DataFrame, start: dt.date, end: dt.date, whole_end_day: bool = True
 ) -> DataFrame:
     """Lines with ``start <= order_time`` and before the day after ``end`` (or at most ``end`` 00:00)."""
-    lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
+    lo = _midnight(start)
     if whole_end_day:
-        hi = F.col("order_time") < F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())).cast(
-            "timestamp_ntz"
-        )
+        hi = F.col("order_time") < _midnight(end + dt.timedelta(days=1))
     else:
-        hi = F.col("order_time") <= F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz")
+        hi = F.col("order_time") <= _midnight(end)
     return clean.where((F.col("order_time") >= lo) & hi)
 
 
@@ -129,8 +132,8 @@ def report_lines(raw: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     Customer and quantity are not checked; NULL and NaN quantities add nothing.
     """
     t = parse_order_time("order_date")
-    lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    lo = _midnight(start)
+    hi = _midnight(end + dt.timedelta(days=1))
     q = F.col("quantity")
     return raw.select(
         "product_id", t.alias("order_time"), F.when(~F.isnan(q), q).alias("quantity")

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salescast import workspace
+
 ACCURACY = 100_000
 SMALL_GROUP = 50_000
 
@@ -107,7 +109,9 @@ def running_sum_below(df: DataFrame, group: str, order: str, value: str, partiti
     """
     spark = df.sparkSession
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = df.repartitionByRange(n, group, order).withColumn("_pid", F.spark_partition_id())
+    workspace.ensure_checkpoint_dir(spark)
+    # Written down, because a second run of the same range partitioning may cut elsewhere.
+    ranged = df.repartitionByRange(n, group, order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     totals = ranged.groupBy("_pid", group).agg(F.sum(value).alias("_t")).collect()
     by_group: dict = {}
     for r in totals:

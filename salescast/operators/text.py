@@ -64,22 +64,15 @@ def screen_recordings(recordings: DataFrame, max_bytes: int = MAX_RECORDING_BYTE
 
 # ---------------------------------------------------------------- replies
 
-def _closes_like(raw: Column, parsed: Column) -> Column:
-    """True unless text trails the parsed JSON value (Spark's parser would accept it)."""
-    tail = F.regexp_replace(raw, r"[ \t\n\r]+$", "")
-    kind = F.schema_of_variant(parsed)
-    return (
-        F.when(kind.startswith("OBJECT"), tail.endswith("}"))
-        .when(kind.startswith("ARRAY"), tail.endswith("]"))
-        .when(kind == "STRING", tail.endswith('"'))
-        .otherwise(F.lit(True))
-    )
-
-
 def parse_json(raw: Column) -> Column:
-    """VARIANT of a JSON text, NULL when it is not valid JSON."""
-    parsed = F.try_parse_json(raw)
-    return F.when(parsed.isNotNull() & _closes_like(raw, parsed), parsed)
+    """VARIANT of a JSON text, NULL when it is not valid JSON.
+
+    The parser stops after the first value. Text behind it shows when the whole is put into an
+    array and into an object: no text closes the value in both.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), raw, F.lit("}")))
+    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(raw))
 
 
 def extract_reply_text(reply: Column) -> Column:
@@ -90,8 +83,8 @@ def extract_reply_text(reply: Column) -> Column:
         F.schema_of_variant(F.try_variant_get(parsed, path, "variant")) == "STRING",
         F.try_variant_get(parsed, path, "string"),
     )
-    loose = F.regexp_extract(F.regexp_replace(reply, "\n", " "), LOOSE_TEXT, 1)
-    loose = F.when(loose != "", F.regexp_replace(loose, r"\\n", "\n"))
+    found = F.regexp_replace(F.regexp_extract(reply, LOOSE_TEXT, 1), r"\\n", "\n")
+    loose = F.when(reply.rlike(LOOSE_TEXT), found)
     return F.when(parsed.isNotNull(), strict).otherwise(loose)
 
 
