@@ -130,7 +130,10 @@ class PieceCodec:
             return [text]
         if "  " not in text and MARK not in text and text[0] != " " and text[-1] != " ":
             return text.split(" ")
-        return [p[1:] for p in re.findall(f"[ {MARK}]+[^ {MARK}]*", " " + text)]
+        parts = [p[1:] for p in re.findall(f"[ {MARK}]+[^ {MARK}]*", " " + text)]
+        if not parts[-1]:  # one space at the end is a piece, but no part of its own
+            parts[-2:] = [parts[-2] + " "]
+        return parts
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, bool]]:
         """For each text its ids as 32-bit integers, and whether they decode to the text again."""
