@@ -27,7 +27,7 @@ BAND_ROWS = 5
 #: Chance that the bands miss a pair exactly at the threshold.
 MISS = 1e-6
 SKETCH_WORDS = 4  # of 64 bits
-BLOCK = 2048
+BLOCK = 1024
 _SLICE_BYTES = 1 << 20
 NO_ID = np.iinfo(np.int64).max
 
@@ -148,27 +148,32 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _links_in_block(cell: pa.Table, flips: int, percent: int) -> pa.Table:
     """Confirmed links that join components of one block; ``other`` marks the members to compare with all."""
-    other = cell.column("other").to_numpy()
+    other, core = cell.column("other").to_numpy(), cell.column("core").to_numpy()
     node, root = cell.column("node").to_numpy(), cell.column("component").to_numpy().copy()
     sketch = np.array(cell.column("sketch").to_pylist(), dtype=np.int64).reshape(-1, SKETCH_WORDS).view(np.uint64)
     sets = cell.column("shingles").combine_chunks()
-    begin, values = sets.offsets.to_numpy(), sets.values.to_numpy().view(np.uint64)  # as which they are sorted
+    begin = sets.offsets.to_numpy()
+    distinct, values = np.unique(sets.values.to_numpy(), return_inverse=True)
+    own = np.zeros(len(distinct), np.int32)  # 1 for each shingle of the member in turn
     size = np.diff(begin)
     members = np.flatnonzero(~other)
     found = []
     for k in np.flatnonzero(other):
-        apart = members[root[members] != root[k]]
-        apart = apart[100 * np.minimum(size[apart], size[k]) >= percent * np.maximum(size[apart], size[k])]
-        differ = np.bitwise_count(sketch[apart] ^ sketch[k]).sum(axis=1)
-        near = apart[differ <= flips][np.argsort(differ[differ <= flips], kind="stable")]
-        own = values[begin[k] : begin[k + 1]]
-        for m in near:
+        # Of two members outside the largest component, only the larger node looks for the smaller.
+        near = members[(root[members] != root[k]) & (core[members] | (node[members] < node[k]))]
+        near = near[100 * np.minimum(size[near], size[k]) >= percent * np.maximum(size[near], size[k])]
+        near = near[np.bitwise_count(sketch[near] ^ sketch[k]).sum(axis=1) <= flips]
+        if not len(near):
+            continue
+        ends = np.cumsum(size[near])
+        at = np.arange(ends[-1]) + np.repeat(begin[near] - ends + size[near], size[near])
+        own[values[begin[k] : begin[k + 1]]] = 1
+        common = np.add.reduceat(own[values[at]], ends - size[near])
+        own[values[begin[k] : begin[k + 1]]] = 0
+        for m in near[100 * common >= percent * (size[near] + size[k] - common)]:
             if root[m] != root[k]:
-                theirs = values[begin[m] : begin[m + 1]]
-                common = np.count_nonzero(own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs)
-                if 100 * common >= percent * (len(own) + len(theirs) - common):
-                    found.append((node[k], node[m]))
-                    root[root == root[m]] = root[k]
+                found.append((node[k], node[m]))
+                root[root == root[m]] = root[k]
     a, b = np.array(found, dtype=np.int64).reshape(-1, 2).T
     return pa.table({"a": pa.array(a), "b": pa.array(b)})
 
@@ -186,7 +191,7 @@ def _links_between(members: DataFrame, flips: int, percent: int) -> DataFrame:
     all_cells = lambda rows: F.explode(F.sequence(F.lit(0), cells(rows) - 1))
     own_cell = lambda rows: F.pmod(F.xxhash64("node"), cells(rows)).cast("int")
     rows = members.join(clusters, "cluster")
-    columns = ["cluster", "node", "component", "sketch", "shingles"]
+    columns = ["cluster", "node", "component", "sketch", "shingles", (F.col("component") == F.col("main")).alias("core")]
     every = rows.select(*columns, own_cell("n").alias("i"), all_cells("others").alias("j"), F.lit(False).alias("other"))
     outside = rows.where("component != main").select(*columns, all_cells("n").alias("i"), own_cell("others").alias("j"), F.lit(True).alias("other"))
     return every.union(outside).groupBy("cluster", "i", "j").applyInArrow(lambda cell: _links_in_block(cell, flips, percent), "a long, b long")
