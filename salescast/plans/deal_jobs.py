@@ -68,18 +68,19 @@ def upload_order(deals: DataFrame) -> DataFrame:
     return first.withColumn("load_rank", F.row_number().over(w))
 
 
-def write_master(deals: DataFrame, master: str) -> None:
-    """Append uploads to the master table, one partition per batch.
+def write_master(deals: DataFrame, master: str, part: str = "all") -> None:
+    """Append uploads to the master table, one partition per batch and part of it.
 
-    Dynamic partition overwrite makes each batch replace its own partition, so a replayed
-    upload adds nothing and a crashed write can simply be run again.
+    Dynamic partition overwrite makes each part replace its own partition, so a replayed
+    upload adds nothing and a crashed write can simply be run again. Uploads that arrive
+    in pieces need a ``part`` name for each piece.
     """
-    (deals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(master))
+    (deals.withColumn("part", F.lit(part)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id", "part").parquet(master))
 
 
 def read_master(spark: SparkSession, master: str) -> DataFrame:
-    return spark.read.parquet(master)
+    return spark.read.parquet(master).drop("part")
 
 
 def master_summary(master: DataFrame) -> DataFrame:

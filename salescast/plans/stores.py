@@ -19,7 +19,9 @@ from salescast.operators.models import ModelStore
 def store_root(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
     if root:
         return root
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    full = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    digest = hashlib.sha1(full.encode()).hexdigest()[:12]
     return os.path.join(workspace.checkpoint_root(spark), "salescast", "stores", digest)
 
 

@@ -25,15 +25,6 @@ FINETUNE_EPOCHS = 40
 FINETUNE_RATE = 0.0005
 
 
-def _versions(spark: SparkSession, folder: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    return sorted(str(s.getPath().toString()) for s in fs.listStatus(path) if s.isDirectory())
-
-
 def _model_dir(spark, data_dir, root):
     return os.path.join(store_root(spark, data_dir, root), "models", "volume_model")
 
@@ -52,7 +43,7 @@ def _new_version(folder: str) -> str:
 
 def current_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Clean order lines of the accepted-upload dataset (fine-tuning), else of the stored table."""
-    versions = _versions(spark, _dataset_dir(spark, data_dir, root))
+    versions = workspace.finished_folders(spark, _dataset_dir(spark, data_dir, root))
     if versions:
         return spark.read.parquet(versions[-1])
     return oops.clean_order_lines(tables.order_lines(spark, data_dir))
@@ -71,20 +62,20 @@ def volume_model_training(spark: SparkSession, data_dir: str, root: str | None =
                           epochs: int = TRAIN_EPOCHS, rate: float = TRAIN_RATE) -> DataFrame:
     """Train the shared recurrent model on every product's windows; save a new weights version.
 
-    One row: training windows, products that trained, epochs, and the full-batch MSE
-    (scaled units) before the first and after the last step.
+    One row per epoch: training windows and the full-batch MSE in scaled units. Without
+    windows nothing is trained and there is no row.
     """
+    schema = "epoch int, windows bigint, loss double"
     clean = oops.clean_order_lines(tables.order_lines(spark, data_dir))
-    _, log, windows = _train_and_save(spark, clean, _model_dir(spark, data_dir, root), epochs=epochs, rate=rate)
-    products = windows.select("product_id").distinct().count()
-    return spark.createDataFrame(
-        [(log.rows, products, log.epochs, log.losses[0], log.losses[-1])],
-        "training_windows bigint, products bigint, epochs int, first_epoch_mse double, last_epoch_mse double",
-    )
+    windows = sops.training_windows(sops.scaled_monthly_volume(oops.monthly_product_volume(clean)))
+    if windows.isEmpty():
+        return spark.createDataFrame([], schema)
+    _, log, _ = _train_and_save(spark, clean, _model_dir(spark, data_dir, root), epochs=epochs, rate=rate)
+    return spark.createDataFrame([(i, log.rows, float(loss)) for i, loss in enumerate(log.losses, 1)], schema)
 
 
 def _load_or_train(spark, data_dir, root, clean):
-    versions = _versions(spark, _model_dir(spark, data_dir, root))
+    versions = workspace.finished_folders(spark, _model_dir(spark, data_dir, root))
     if versions:
         return vm.load(spark, versions[-1])
     params, _, _ = _train_and_save(spark, clean, _model_dir(spark, data_dir, root))
@@ -158,26 +149,47 @@ def replace_dataset(spark: SparkSession, upload: DataFrame, data_dir: str, root:
 
 def validated_order_replace(spark: SparkSession, data_dir: str, batch_id: int | None = None,
                             root: str | None = None) -> DataFrame:
-    """Accept the latest upload (or ``batch_id``) as the forecasting dataset only if it validates."""
+    """The forecasting dataset after upload ``batch_id`` (default: the latest) was offered.
+
+    An upload with a clean line becomes the dataset, repeats kept; after any other the
+    dataset stays what it was: the clean lines received before that upload.
+    """
     raw = tables.order_lines(spark, data_dir)
     b = latest_upload(raw) if batch_id is None else batch_id
-    result = replace_dataset(spark, raw.where(F.col("batch_id") == b), data_dir, root)
-    return result.select(F.lit(b).cast("bigint").alias("batch_id"), "*")
+    upload = raw.where(F.col("batch_id") == b)
+    if replace_dataset(spark, upload, data_dir, root).first()["replaced"]:
+        dataset = current_orders(spark, data_dir, root)
+    else:
+        began = upload.agg(F.min("received_at")).first()[0]
+        dataset = oops.clean_order_lines(raw.where(F.col("received_at") < F.lit(began)))
+    return dataset.select("customer_id", "product_id", "order_time", "order_month", "quantity", "batch_id")
+
 
+def _largest_upload(raw: DataFrame) -> int:
+    """Batch id of the upload with most lines: the load that brings whole years, not one month."""
+    row = raw.groupBy("batch_id").count().orderBy(F.col("count").desc(), "batch_id").first()
+    if row is None:
+        raise ValueError("order_lines has no upload")
+    return int(row["batch_id"])
 
-def volume_model_finetune(spark: SparkSession, data_dir: str, root: str | None = None,
+
+def volume_model_finetune(spark: SparkSession, data_dir: str, batch_id: int | None = None, root: str | None = None,
                           epochs: int = FINETUNE_EPOCHS, rate: float = FINETUNE_RATE) -> DataFrame:
-    """Validate the order history upload, make it the dataset, continue training, report errors.
+    """Validate an upload, make it the dataset, continue training on it, report errors.
 
+    ``batch_id`` names the upload (default: the largest, since training needs at least ten
+    months of a product). An upload without a clean line changes nothing and gives no row.
     Warm-starts from the saved weights (fresh weights when none exist) with a fresh
     optimizer. Errors are in-sample, on the training windows, in scaled units; rows
     processed counts the clean lines.
     """
-    accepted = replace_dataset(spark, tables.order_lines(spark, data_dir), data_dir, root).first()
+    raw = tables.order_lines(spark, data_dir)
+    b = _largest_upload(raw) if batch_id is None else batch_id
+    accepted = replace_dataset(spark, raw.where(F.col("batch_id") == b), data_dir, root).first()
     if not accepted["replaced"]:
-        raise ValueError("the upload has no valid order line; the dataset was left unchanged")
+        return spark.createDataFrame([], "mse double, mae double, rmse double, rows_processed bigint")
     clean = current_orders(spark, data_dir, root)
-    versions = _versions(spark, _model_dir(spark, data_dir, root))
+    versions = workspace.finished_folders(spark, _model_dir(spark, data_dir, root))
     start = vm.load(spark, versions[-1]) if versions else None
     params, _, windows = _train_and_save(spark, clean, _model_dir(spark, data_dir, root), start, epochs, rate)
     workspace.ship_package(spark)

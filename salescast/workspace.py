@@ -59,6 +59,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def finished_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Sub-folders of ``folder`` whose write ended, oldest name first.
+
+    Spark writes ``_SUCCESS`` into a table's folder last, and ``mark_finished`` does so for
+    folders of several writes; a version that a crash cut short has none and is passed over.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = [str(s.getPath().toString()) for s in fs.listStatus(path) if s.isDirectory()]
+    return sorted(p for p in found if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Declare ``folder`` complete; call it after the last write into it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, True).close()
+
+
 _SHIPPED: set[str] = set()
 
 

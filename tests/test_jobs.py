@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salescast.operators import leads, models
-from salescast.plans import deal_jobs, demand_jobs, series, volume_jobs
+from salescast.plans import deal_jobs, demand_jobs, orders, series, volume_jobs
 from salescast.plans import demand as demand_q
 
 FAST_DEAL = models.BoostingSettings(trees=8, depth=4, rate=0.1, row_sample=0.9, feature_sample="0.8")
@@ -70,9 +70,10 @@ def test_demand_jobs(spark, sf_dir, root):
 
 
 def test_volume_jobs(spark, sf_dir, root):
-    trained = volume_jobs.volume_model_training(spark, sf_dir, root=root, epochs=3).first()
+    trained = volume_jobs.volume_model_training(spark, sf_dir, root=root, epochs=3).orderBy("epoch").collect()
     windows = series.volume_training_windows(spark, sf_dir).count()
-    assert trained.training_windows == windows
+    assert [(r.epoch, r.windows) for r in trained] == [(i, windows) for i in (1, 2, 3)]
+    assert trained[-1].loss < trained[0].loss
     forecast = volume_jobs.product_volume_forecast(spark, sf_dir, root=root)
     horizon = series.forecast_horizon(spark, sf_dir)
     assert forecast.count() == horizon.count()
@@ -81,7 +82,36 @@ def test_volume_jobs(spark, sf_dir, root):
     kinds = {r.product_id: r.method for r in series.forecastable_products(spark, sf_dir).collect()}
     for p, m in methods.items():
         assert m == kinds[p]
-    replaced = volume_jobs.validated_order_replace(spark, sf_dir, root=root).first()
-    assert replaced.replaced and replaced.raw_lines == replaced.clean_lines + replaced.rejected_lines
+    clean = orders.clean_order_lines(spark, sf_dir)
+    b = orders.latest_upload(spark.read.parquet(f"{sf_dir}/order_lines.parquet"))
+    replaced = volume_jobs.validated_order_replace(spark, sf_dir, root=root)
+    expected = clean.where(F.col("batch_id") == b).select(*replaced.columns)
+    assert replaced.count() == expected.count() > 0
+    assert replaced.exceptAll(expected).isEmpty()
     tuned = volume_jobs.volume_model_finetune(spark, sf_dir, root=root, epochs=2).first()
     assert tuned.rows_processed > 0 and tuned.mse >= 0
+
+
+def test_upload_without_a_clean_line_changes_nothing(spark, root, tmp_path):
+    """The order lines are made up for the test."""
+    rows = [("C1", "P1", "2024-01-05 10:00:00", 2.0, 1, "2024-02-01 00:00:00"),
+            ("C1", "P1", "N/A", 2.0, 2, "2024-03-01 00:00:00"),
+            ("C2", "P1", "2024-03-05 10:00:00", 3.0, 3, "2024-04-01 00:00:00")]
+    lines = spark.createDataFrame(rows, "customer_id string, product_id string, order_date string, quantity double, "
+                                        "batch_id bigint, received_at string")
+    lines.select("customer_id", "product_id", "order_date", "quantity", F.col("order_date").alias("last_refill_date"),
+                 "batch_id", F.to_timestamp("received_at").alias("received_at")
+                 ).write.parquet(f"{tmp_path}/order_lines.parquet")
+    kept = volume_jobs.validated_order_replace(spark, str(tmp_path), batch_id=2, root=root).collect()
+    assert [(r.customer_id, r.batch_id) for r in kept] == [("C1", 1)]
+    assert volume_jobs.volume_model_finetune(spark, str(tmp_path), batch_id=2, root=root).collect() == []
+    assert volume_jobs.volume_model_training(spark, str(tmp_path), root=root).collect() == []
+
+
+def test_half_written_versions_are_passed_over(spark, root):
+    store = models.ModelStore(spark, root)
+    done, cut_short = store.new_version("m"), store.new_version("m")
+    for path in (done, cut_short):
+        spark.range(1).write.parquet(f"{path}/part")
+    store.finish(done)
+    assert store.latest("m").endswith(done)

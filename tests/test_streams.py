@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salescast.operators import models
+from salescast.operators import orders as oops
 from salescast.plans import deal_jobs, text_jobs
 from salescast.streaming import jobs
 from salescast.streaming.order_uploads import UploadState, apply_upload
@@ -86,3 +87,31 @@ def test_text_jobs(spark, sf_dir):
     e = text_jobs.hosted_model_enrichment(spark, sf_dir)
     assert e.where("(reply IS NULL) = (error IS NULL)").count() == 0
     assert e.where("kind = 'sentiment' AND reply IS NULL").count() == 0
+
+
+def test_uploads_in_parts_lose_nothing(spark, sf_dir, root):
+    state = UploadState(spark, f"{root}/orders")
+    raw = spark.read.parquet(f"{sf_dir}/order_lines.parquet")
+    b = raw.groupBy("batch_id").count().orderBy(F.desc("count")).first().batch_id
+    upload = raw.where(F.col("batch_id") == b)
+    first = F.pmod(F.xxhash64("customer_id"), F.lit(2)) == 0
+    assert apply_upload(state, upload.where(first), b) and apply_upload(state, upload.where(~first), b)
+    whole = oops.clean_order_lines(upload).select(*oops.ORDER_KEY).distinct()
+    assert state.read_history().count() == whole.count()
+    assert not apply_upload(state, upload.where(first), b)
+    ledger = state.read_ledger().collect()
+    assert len(ledger) == 1 and ledger[0].raw_lines == upload.count()
+    assert ledger[0].new_orders == ledger[0].history_orders == whole.count()
+
+
+def test_deal_uploads_in_parts(spark, sf_dir, root):
+    """One upload arrives as two files, one after the other."""
+    deals = spark.read.parquet(f"{sf_dir}/deals.parquet")
+    b = deals.groupBy("batch_id").count().orderBy(F.desc("count")).first().batch_id
+    upload = deals.where(F.col("batch_id") == b)
+    odd = F.pmod(F.xxhash64("lead_id"), F.lit(2)) == 1
+    for piece in (upload.where(odd), upload.where(~odd)):
+        piece.coalesce(1).write.mode("append").parquet(f"{root}/in/deals.parquet")
+        out = jobs.deal_arrival_stream(spark, f"{root}/in", root=f"{root}/state", trees=2).collect()
+    n = upload.count()
+    assert [(r.rows, r.master_rows) for r in out] == [(n, n)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,7 +138,15 @@ def test_lexicon_sentiment_brute_force(spark, odd_dir):
 
 def test_cues_and_prompts(spark, sf_dir):
     cues = q.transcript_lead_cues(spark, sf_dir)
-    assert cues.where("cues <= 0").count() == 0
+    parsed = q.lead_reply_parsing(spark, sf_dir).where("error IS NULL AND transcription != ''").collect()
+    signal = {r.term: r.signal for r in spark.read.parquet(f"{sf_dir}/lexicon.parquet").collect() if r.signal}
+    expected = {}
+    for r in parsed:
+        words = re.findall(r"[^\W_]+", r.transcription.lower())
+        expected[r.reply_id] = dict(Counter(signal[w] for w in words if w in signal))
+    got = cues.collect()
+    assert {r.reply_id: r.cues for r in got} == expected and len(got) == len(parsed)
+    assert all(r.cue_total == sum(r.cues.values()) and r.signals == len(r.cues) for r in got)
     prompts = q.model_prompt_requests(spark, sf_dir)
     screened = q.text_screening(spark, sf_dir).where("accepted")
     recs = q.recording_screening(spark, sf_dir).where("accepted")
