@@ -40,19 +40,20 @@ class ColumnRole:
     role: str
 
 
-def column_roles(schema: T.StructType, match: str = "token") -> list[ColumnRole]:
+def column_roles(schema: T.StructType, match: str = "token", label: str | None = None) -> list[ColumnRole]:
     """Role of each column: label, identifier, numeric, categorical or other.
 
     The label is the first column, in table order, whose normalised name is a training
     label name. An identifier has ``id`` as one of its ``_``-separated tokens
-    (``match="substring"`` tests for the substring instead). Exactly one label must exist.
+    (``match="substring"`` tests for the substring instead). Exactly one label must exist;
+    ``label`` names its column where the caller knows it.
     """
     roles: list[ColumnRole] = []
     label_seen = False
     for i, f in enumerate(schema.fields, start=1):
         name = normalize_name(f.name)
         is_id = ("id" in name.split("_")) if match == "token" else ("id" in name)
-        if not label_seen and name in TRAINING_LABEL_NAMES:
+        if not label_seen and (f.name == label if label else name in TRAINING_LABEL_NAMES):
             role, label_seen = "label", True
         elif is_id:
             role = "identifier"

@@ -1,6 +1,7 @@
 """Exact order statistics per group without gathering a whole group in one task.
 
-A group's rows near a target quantile are found in two passes: ``percentile_approx``
+Medians count equal values first and find the middle by running counts over range partitions.
+To select a number of rows, those near a target quantile are found in two passes: ``percentile_approx``
 (a mergeable sketch) brackets the target rank, then only the rows inside the bracket are
 ranked exactly, offset by the count of rows below it. The bracket holds about
 ``8 / accuracy`` of the group, so even a group holding a third of all rows is ranked on a
@@ -66,14 +67,16 @@ def band_ranks(
 def exact_medians(long: DataFrame, group: str = "feature", value: str = "value") -> DataFrame:
     """Exact median per group (mean of the two middle values for an even count).
 
-    ``long`` holds non-NULL values only. Groups with no value do not appear.
+    ``long`` holds non-NULL values only. Groups with no value do not appear. Equal values are
+    counted before they are ordered, so a value that fills a column stays one row.
     """
-    band, stats = band_ranks(long, group, value, 0.5)
-    ranks = stats.select(
-        group, "_n", ((F.col("_n") - 1) / 2).cast("bigint").alias("_k1"), (F.col("_n") / 2).cast("bigint").alias("_k2")
-    )
-    mids = band.join(F.broadcast(ranks), group).where((F.col("_rank") == F.col("_k1")) | (F.col("_rank") == F.col("_k2")))
-    return mids.groupBy(group).agg(
+    counts = long.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    placed = running_sum_below(counts, group, value, "_c")
+    totals = placed.groupBy(group).agg(F.sum("_c").alias("_n"))
+    holds = lambda rank: (F.col("_below") <= rank) & (rank < F.col("_below") + F.col("_c"))
+    lower, upper = F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2)
+    middle = placed.join(F.broadcast(totals), group).where(holds(lower) | holds(upper))
+    return middle.groupBy(group).agg(
         F.first("_n").alias("non_null"),
         ((F.min(value) + F.max(value)) / 2).cast("double").alias("median"),
     )

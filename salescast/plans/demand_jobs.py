@@ -21,13 +21,11 @@ FORECAST_YEAR = 2025
 FORECAST_MONTH = 7
 
 
-def _fit_pair(train: DataFrame, settings: models.BoostingSettings):
-    """Fit the classifier and the regressor concurrently (two independent Spark job streams)."""
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        rows = train.select(*models.DEMAND_FEATURES, "ordered", "quantity")
-        clf = pool.submit(models.fit_demand_models, rows, settings, "classifier")
-        reg = pool.submit(models.fit_demand_models, rows, settings, "regressor")
-        return clf.result()[0], reg.result()[1]
+def _fit_pairs(settings: models.BoostingSettings, *tables: DataFrame) -> list[tuple]:
+    """A classifier and a regressor for each table, all fitted at the same time."""
+    with ThreadPoolExecutor(max_workers=2 * len(tables)) as pool:
+        fits = [[pool.submit(models.fit_demand_models, t, settings, kind) for kind in ("classifier", "regressor")] for t in tables]
+        return [(clf.result()[0], reg.result()[1]) for clf, reg in fits]
 
 
 def train_bundle(spark: SparkSession, clean: DataFrame, root: str,
@@ -35,7 +33,7 @@ def train_bundle(spark: SparkSession, clean: DataFrame, root: str,
     """Dictionary, dense coded panel, both models; saved as one versioned bundle."""
     dictionary = dops.customer_product_codes(clean).persist()
     panel = dops.with_codes(dops.demand_panel(clean), dictionary).persist()
-    classifier, regressor = _fit_pair(panel, settings)
+    [(classifier, regressor)] = _fit_pairs(settings, panel)
     path = models.save_demand_bundle(models.ModelStore(spark, root), classifier, regressor, dictionary)
     return path, panel, dictionary
 
@@ -110,7 +108,7 @@ def customer_demand_retrain(spark: SparkSession, data_dir: str, batch_id: int |
 
     The merged history is written first; codes are rebuilt from it, so new customers
     enter the panel. Models fitted on the panel's 'train' months are scored on its last
-    three months, then refitted on every row and saved as a new bundle version.
+    three months; models fitted on every row are saved as a new bundle version.
     """
     raw = tables.order_lines(spark, data_dir)
     b = latest_upload(raw) if batch_id is None else batch_id
@@ -121,9 +119,8 @@ def customer_demand_retrain(spark: SparkSession, data_dir: str, batch_id: int |
     dictionary = dops.customer_product_codes(merged).persist()
     panel = dops.with_codes(dops.demand_panel(merged), dictionary)
     split = dops.holdout_split(panel, lines=merged).persist()
-    classifier, regressor = _fit_pair(split.where("split = 'train'"), settings)
-    quality = models.demand_quality(classifier, regressor, split.where("split = 'valid'")).first()
-    classifier, regressor = _fit_pair(split, settings)
+    holdout, (classifier, regressor) = _fit_pairs(settings, split.where("split = 'train'"), split)
+    quality = models.demand_quality(*holdout, split.where("split = 'valid'")).first()
     models.save_demand_bundle(model_store(spark, data_dir, root), classifier, regressor, dictionary)
     total = split.count()
     split.unpersist()

@@ -117,3 +117,16 @@ def test_approx_quantiles_rank_bounds(spark, sf_dir):
         lo = sum(1 for v in vs if v < r.value)
         hi = sum(1 for v in vs if v <= r.value)
         assert lo - 0.01 * n <= r.q * n <= hi + 0.01 * n
+
+
+def test_median_of_a_column_filled_by_two_values(spark):
+    flags = spark.range(200_000).selectExpr("'flag' AS feature", "CAST(id % 10 = 0 AS DOUBLE) AS value")
+    halves = spark.range(200_000).selectExpr("'half' AS feature", "CAST(id % 2 AS DOUBLE) AS value")
+    got = {r.feature: (r.non_null, r.median) for r in exact_medians(flags.union(halves)).collect()}
+    assert got == {"flag": (200_000, 0.0), "half": (200_000, 0.5)}
+
+
+def test_a_named_label_needs_no_usual_name(spark):
+    schema = spark.createDataFrame([], "deal_closed int, amount double, stage string, lead_id string").schema
+    roles = {r.column: r.role for r in ops.column_roles(schema, label="deal_closed")}
+    assert roles == {"deal_closed": "label", "amount": "numeric", "stage": "categorical", "lead_id": "identifier"}
