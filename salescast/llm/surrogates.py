@@ -39,7 +39,9 @@ SYLLABLES = {
     "latin": ["bar", "ben", "cor", "dal", "den", "fel", "gar", "hol", "kel", "lan", "lin", "mar", "mer", "nor", "ol", "per", "ran", "sel", "ter", "wil"],
     "cyrillic": ["бар", "вел", "гор", "дан", "зар", "кор", "лит", "мар", "нев", "пол", "рос", "сел", "тар", "хол"],
 }
-_NAME = r"[^\W\d_][^\W\d_'’]*(?:-[^\W\d_]+)*"
+_CAPITAL = f"[{''.join(c for c in map(chr, range(1 << 16)) if c.isupper())}]"
+# Two letters at least: a single capital after a name is rather a word such as "I".
+_NAME = rf"{_CAPITAL}(?:['’]{_CAPITAL})?[^\W\d_]+(?:['’]{_CAPITAL}[^\W\d_]+|-[^\W\d_]+)*"
 PATTERNS = {
     "email": r"(?<![\w.+%-])[\w+%-]+(?:\.[\w+%-]+)*@[\w-]+(?:\.[\w-]+)+",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|(?:sk|pk|ghp|xox[abp])[-_][0-9A-Za-z_-]{16,})(?![0-9A-Za-z])",
@@ -48,7 +50,7 @@ PATTERNS = {
     "phone": r"(?<![\w+])(?:\+\d[\d ().-]{6,17}\d|\(\d{2,5}\) ?\d{2,4}[ .-]?\d{3,5}|\d{3}[ .-]\d{3}[ .-]\d{4})(?!\d)",
     "card": r"(?<![\d.])\d(?:[ -]?\d){12,18}(?!\d)",
     "identity": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": rf"(?<!\w)(?:{'|'.join(TITLES)})\.? {_NAME}(?: {_NAME})?",
+    "name": rf"(?<!\w)(?:{'|'.join(TITLES)})\.? (?:{_NAME}|{_CAPITAL})(?: {_NAME})?",
 }
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items()))
 _DIGIT = re.compile(r"[0-9@]|[0-9A-Za-z_-]{32}")
@@ -57,11 +59,9 @@ _MOST_ATTEMPTS = 50
 
 
 def find_entities(text: str) -> Iterator[re.Match]:
-    """Personal data in a text; a name counts only with capitals after its title."""
+    """Personal data in a text; names are one or two capitalised words after a title."""
     if _DIGIT.search(text) or any(t in text for t in TITLES) and _TITLE.search(text):
-        for m in _ENTITY.finditer(text):
-            if m.lastgroup != "name" or all(w[0].isupper() for w in m[0].split(" ")[1:]):
-                yield m
+        yield from _ENTITY.finditer(text)
 
 
 def canonical(kind: str, value: str) -> str:
