@@ -42,6 +42,7 @@ SYLLABLES = {
 _CAPITAL = f"[{''.join(c for c in map(chr, range(1 << 16)) if c.isupper())}]"
 # Two letters at least: a single capital after a name is rather a word such as "I".
 _NAME = rf"{_CAPITAL}(?:['’]{_CAPITAL})?[^\W\d_]+(?:['’]{_CAPITAL}[^\W\d_]+|-[^\W\d_]+)*"
+_KEY_STARTS = ["AKIA", *(f"{name}{mark}" for name in ("sk", "pk", "ghp", "xoxa", "xoxb", "xoxp") for mark in "-_")]
 PATTERNS = {
     "email": r"(?<![\w.+%-])[\w+%-]+(?:\.[\w+%-]+)*@[\w-]+(?:\.[\w-]+)+",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|(?:sk|pk|ghp|xox[abp])[-_][0-9A-Za-z_-]{16,})(?![0-9A-Za-z])",
@@ -53,19 +54,27 @@ PATTERNS = {
     "name": rf"(?<!\w)(?:{'|'.join(TITLES)})\.? (?:{_NAME}|{_CAPITAL})(?: {_NAME})?",
 }
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items()))
-_DIGIT = re.compile(r"[0-9@]|[0-9A-Za-z_-]{32}")
+_DIGIT = re.compile(r"[\d@]")
+_LONG_HEX = re.compile(r"[a-f]{32}|[A-F]{32}")
 _TITLE = re.compile(rf"(?<!\w)(?:{'|'.join(TITLES)})\.? ")
 _MOST_ATTEMPTS = 50
 
 
+def _may_hold_entities(text: str) -> bool:
+    """A quick test that every text with a match of ``PATTERNS`` passes."""
+    return bool(_DIGIT.search(text) or any(s in text for s in _KEY_STARTS) or any(t in text for t in TITLES) and _TITLE.search(text) or _LONG_HEX.search(text))
+
+
 def find_entities(text: str) -> Iterator[re.Match]:
     """Personal data in a text; names are one or two capitalised words after a title."""
-    if _DIGIT.search(text) or any(t in text for t in TITLES) and _TITLE.search(text):
+    if _may_hold_entities(text):
         yield from _ENTITY.finditer(text)
 
 
 def canonical(kind: str, value: str) -> str:
     """The form that all spellings of an entity share."""
+    if not value.isascii():
+        value = re.sub(r"\d", lambda m: str(int(m[0])), value)
     if kind in ("card", "phone", "iban"):
         return re.sub(r"[^0-9A-Za-z+]", "", value)
     return value.replace(". ", " ") if kind == "name" else value.lower()
@@ -82,6 +91,11 @@ class _Stream:
         return out
 
 
+def _digit(like: str, n: int) -> str:
+    """The digit ``n`` in the script of another digit."""
+    return chr(ord(like) - int(like) + n) if like.isdecimal() else str(n)
+
+
 def _like(value: str, draw: _Stream, hexadecimal: bool = False) -> str:
     """Replace letters by letters and digits by digits; anything else stays."""
     out = []
@@ -89,7 +103,7 @@ def _like(value: str, draw: _Stream, hexadecimal: bool = False) -> str:
         if hexadecimal and c in "0123456789abcdefABCDEF":
             c = "0123456789abcdef"[draw.below(16)] if not value.isupper() else "0123456789ABCDEF"[draw.below(16)]
         elif c.isdigit():
-            c = str(draw.below(10))
+            c = _digit(c, draw.below(10))
         elif c.isalpha():
             new = chr(ord("а") + draw.below(32)) if "Ѐ" <= c <= "ӿ" else chr(ord("a") + draw.below(26))
             c = new.upper() if c.isupper() else new
@@ -104,7 +118,7 @@ def _passes_luhn(digits: str) -> bool:
 
 def _digits_into(form: str, digits: str) -> str:
     rest = iter(digits)
-    return re.sub(r"\d", lambda _: next(rest), form)
+    return re.sub(r"\d", lambda m: _digit(m[0], int(next(rest))), form)
 
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
