@@ -57,7 +57,6 @@ _ENTITY = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items()
 _DIGIT = re.compile(r"[\d@]")
 _LONG_HEX = re.compile(r"[a-f]{32}|[A-F]{32}")
 _TITLE = re.compile(rf"(?<!\w)(?:{'|'.join(TITLES)})\.? ")
-_MOST_ATTEMPTS = 50
 
 
 def _may_hold_entities(text: str) -> bool:
@@ -122,18 +121,23 @@ def _digits_into(form: str, digits: str) -> str:
 
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
-    """The replacement of an entity as it is spelt; ``attempt`` numbers its alternatives."""
-    same = canonical(kind, value)
-    draw = _Stream(key, kind, same, attempt)
+    """The replacement of an entity as it is spelt; ``attempt`` numbers its alternatives.
+
+    Later alternatives get longer, so there is a free one however many forms are taken. Only
+    IP addresses cannot grow; they have four billion forms.
+    """
+    draw = _Stream(key, kind, canonical(kind, value), attempt)
+    more = "0" * (attempt // 4)
     if kind == "email":
         local, domain = value.rsplit("@", 1)
         host, suffix = domain.rsplit(".", 1)
         # The domain follows from the domain alone: colleagues stay colleagues.
-        return f"{_like(local, draw)}@{_like(host, _Stream(key, 'domain', host.lower()))}.{suffix}"
+        return f"{_like(local + more, draw)}@{_like(host, _Stream(key, 'domain', host.lower()))}.{suffix}"
     if kind == "ip":
         return ".".join(str(1 + draw.below(254)) for _ in range(4))
     if kind == "name":
         return _name(value, draw, attempt)
+    value += more
     if kind in ("card", "phone", "identity"):
         old = re.sub(r"\D", "", value)
         fixed = 1 if value.startswith("+") else 0  # the first digit of a country code
@@ -185,7 +189,7 @@ def later_attempts(found: DataFrame, key: bytes) -> DataFrame:
 
     new = F.pandas_udf(draw, "string")("kind", "spelling", "attempt")
     drawn = found.withColumn("attempt", F.lit(0)).withColumn("new", new).checkpoint()
-    for _ in range(_MOST_ATTEMPTS):
+    while True:
         # Later attempts give way to earlier ones, so settled surrogates never move.
         holders = drawn.groupBy("kind", "new").agg(F.min(F.struct("attempt", "value")).alias("first"), F.count("*").alias("n"))
         shared = drawn.join(holders.where("n > 1"), ["kind", "new"]).where(F.struct("attempt", "value") != F.col("first")).select("kind", "value")
@@ -195,7 +199,6 @@ def later_attempts(found: DataFrame, key: bytes) -> DataFrame:
             return drawn.where("attempt > 0").select("kind", "value", "attempt")
         moved = drawn.join(clashing, ["kind", "value"], "left").withColumn("attempt", F.col("attempt") + F.when(F.col("clash"), 1).otherwise(0))
         drawn = moved.select("kind", "value", "spelling", "attempt", F.when(F.col("clash"), new).otherwise(F.col("new")).alias("new")).checkpoint()
-    raise RuntimeError("surrogates still clash; the key or the corpus leaves too few forms")
 
 
 def with_surrogates(docs: DataFrame, key: bytes, count: str | None = None) -> DataFrame:
