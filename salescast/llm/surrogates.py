@@ -4,6 +4,10 @@ A surrogate follows from a secret key and the entity alone, so the same person,
 gets the same one in every document. It keeps what matters for reading: letters stay letters of
 their script and case, digits digits, separators stay, names keep their gender.
 
+People are found by a title before their name. First name and surname have surrogates of their
+own, so "Mrs Anna Miller", "Mrs Miller", "Anna Miller" and "Miller" stay one person, and the
+mentions without a title are replaced wherever the text names that person with one.
+
 Different entities could receive one surrogate by chance, or one that is itself somebody's
 data. Such clashes are found over the whole corpus, and the entities concerned get another
 surrogate; only these travel back to their documents.
@@ -15,6 +19,7 @@ import hashlib
 import hmac
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
@@ -24,6 +29,7 @@ from pyspark.sql import functions as F
 from salescast import workspace
 
 MALE, FEMALE, EITHER = "male", "female", "either"
+SURNAME = "surname"
 TITLES = {
     "Mr": MALE, "Herr": MALE, "Monsieur": MALE, "Señor": MALE, "Sr": MALE, "господин": MALE,
     "Mrs": FEMALE, "Ms": FEMALE, "Miss": FEMALE, "Frau": FEMALE, "Madame": FEMALE, "Mme": FEMALE, "Señora": FEMALE, "Sra": FEMALE, "госпожа": FEMALE,
@@ -51,7 +57,7 @@ PATTERNS = {
     "phone": r"(?<![\w+])(?:\+\d[\d ().-]{6,17}\d|\(\d{2,5}\) ?\d{2,4}[ .-]?\d{3,5}|\d{3}[ .-]\d{3}[ .-]\d{4})(?!\d)",
     "card": r"(?<![\d.])\d(?:[ -]?\d){12,18}(?!\d)",
     "identity": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": rf"(?<!\w)(?:{'|'.join(TITLES)})\.? (?:{_NAME}|{_CAPITAL})(?: {_NAME})?",
+    "name": rf"(?<!\w)(?P<title>{'|'.join(TITLES)})\.? (?:{_CAPITAL}\. ?)*(?P<first>{_NAME}|{_CAPITAL})(?: (?P<second>{_NAME}))?",
 }
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items()))
 _DIGIT = re.compile(r"[\d@]")
@@ -64,10 +70,78 @@ def _may_hold_entities(text: str) -> bool:
     return bool(_DIGIT.search(text) or any(s in text for s in _KEY_STARTS) or any(t in text for t in TITLES) and _TITLE.search(text) or _LONG_HEX.search(text))
 
 
-def find_entities(text: str) -> Iterator[re.Match]:
-    """Personal data in a text; names are one or two capitalised words after a title."""
-    if _may_hold_entities(text):
-        yield from _ENTITY.finditer(text)
+class Entity(NamedTuple):
+    """Personal data at a place in a text.
+
+    The kind of a first name is its gender, and its spelling has the surname behind it.
+    """
+
+    start: int
+    end: int
+    kind: str
+    spelling: str
+    continues: bool = False  # the surname of a mention that began with the first name
+
+
+def find_entities(text: str) -> Iterator[Entity]:
+    """Personal data in a text; names are one or two capitalised words after a title, and the
+    same words elsewhere in the text. Initials stay.
+    """
+    if not _may_hold_entities(text):
+        return
+    matches = list(_ENTITY.finditer(text))
+    named = [m for m in matches if m.lastgroup == "name"]
+    people = _People(named) if named else None
+    at = 0
+    for m in matches:
+        if people:
+            yield from people.mentions(text, at, m.start())
+        if m.lastgroup == "name":
+            yield from people.parts(m, TITLES[m["title"]])
+        else:
+            yield Entity(m.start(), m.end(), m.lastgroup, m[0])
+        at = m.end()
+    if people:
+        yield from people.mentions(text, at, len(text))
+
+
+class _People:
+    """The people that a text names with a title."""
+
+    def __init__(self, named: list[re.Match]):
+        self.first: dict[str, tuple[str, str]] = {}  # gender and surname by first name
+        for m in named:
+            name, gender = m["first"].lower(), TITLES[m["title"]]
+            if m["second"] and (name not in self.first or self.first[name][0] == EITHER != gender):
+                self.first[name] = gender, m["second"]
+        self.surnames = {(m["second"] or m["first"]).lower() for m in named if m["second"] or m["first"].lower() not in self.first}
+        # A single letter is no name without its title.
+        names = sorted({n for m in named for n in m.group("first", "second") if n and len(n) > 1}, key=lambda n: (-len(n), n))
+        name = rf"(?={_CAPITAL})(?i:{'|'.join(map(re.escape, names))})(?!\w)"
+        self.known = re.compile(rf"(?<!\w)(?P<first>{name})(?: (?P<second>{name}))?") if names else None
+
+    def mentions(self, text: str, start: int, end: int) -> Iterator[Entity]:
+        """Mentions without a title between two places."""
+        for m in self.known.finditer(text, start, end) if self.known else ():
+            yield from self.parts(m, EITHER)
+
+    def parts(self, m: re.Match, gender: str) -> Iterator[Entity]:
+        """First name and surname of a mention, as far as it has them."""
+        name = m["first"].lower()
+        has_first = name in self.first and (m["second"] or name not in self.surnames)
+        if has_first:
+            known, surname = self.first[name]
+            gender = next((g for g in (gender, known) if g != EITHER), None) or _usual_gender(name)
+            yield Entity(*m.span("first"), gender, f"{m['first']} {m['second'] or surname}")
+        else:
+            yield Entity(*m.span("first"), SURNAME, m["first"])
+        if m["second"]:
+            yield Entity(*m.span("second"), SURNAME, m["second"], continues=True)
+
+
+def _usual_gender(first_name: str) -> str:
+    known = {n.lower(): g for (_, g), pool in FIRST_NAMES.items() for n in pool}
+    return known.get(first_name) or (FEMALE if first_name[-1] in "aая" else MALE)
 
 
 def canonical(kind: str, value: str) -> str:
@@ -76,7 +150,7 @@ def canonical(kind: str, value: str) -> str:
         value = re.sub(r"\d", lambda m: str(int(m[0])), value)
     if kind in ("card", "phone", "iban"):
         return re.sub(r"[^0-9A-Za-z+]", "", value)
-    return value.replace(". ", " ") if kind == "name" else value.lower()
+    return value.lower()
 
 
 class _Stream:
@@ -123,7 +197,7 @@ def _digits_into(form: str, digits: str) -> str:
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The replacement of an entity as it is spelt; ``attempt`` numbers its alternatives.
 
-    Later alternatives get longer, so there is a free one however many forms are taken. Only
+    A first name is followed by the surname it is spelt with, which stays. Later alternatives get longer, so there is a free one however many forms are taken. Only
     IP addresses cannot grow; they have four billion forms.
     """
     draw = _Stream(key, kind, canonical(kind, value), attempt)
@@ -135,8 +209,8 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         return f"{_like(local + more, draw)}@{_like(host, _Stream(key, 'domain', host.lower()))}.{suffix}"
     if kind == "ip":
         return ".".join(str(1 + draw.below(254)) for _ in range(4))
-    if kind == "name":
-        return _name(value, draw, attempt)
+    if kind in (MALE, FEMALE, SURNAME):
+        return _name(kind, value, draw, attempt)
     value += more
     if kind in ("card", "phone", "identity"):
         old = re.sub(r"\D", "", value)
@@ -151,18 +225,18 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     return prefix + _like(value[len(prefix) :], draw, hexadecimal=not prefix)
 
 
-def _name(value: str, draw: _Stream, attempt: int) -> str:
-    title, *names = value.split(" ")
-    gender = TITLES[title.rstrip(".")]
-    script = "cyrillic" if re.search("[Ѐ-ӿ]", names[-1]) else "latin"
-    if gender == EITHER:
-        known = {n.lower(): g for (_, g), pool in FIRST_NAMES.items() for n in pool}
-        gender = known.get(names[0].lower()) or (MALE, FEMALE)[draw.below(2)]
-    syllables = SYLLABLES[script]
-    family = "".join(syllables[draw.below(len(syllables))] for _ in range(4 + attempt // 4)).capitalize()
-    pool = FIRST_NAMES[script, gender]
-    new = [pool[draw.below(len(pool))], family][-len(names) :]
-    return " ".join([title, *(n.upper() if o.isupper() and len(o) > 1 else n for n, o in zip(new, names, strict=True))])
+def _name(kind: str, value: str, draw: _Stream, attempt: int) -> str:
+    old, *surname = value.split(" ")
+    script = "cyrillic" if re.search("[Ѐ-ӿ]", old) else "latin"
+    if kind != SURNAME and attempt < 4:
+        pool = FIRST_NAMES[script, kind]
+        new = pool[draw.below(len(pool))]
+    else:
+        syllables = SYLLABLES[script]
+        new = "".join(syllables[draw.below(len(syllables))] for _ in range((4 if kind == SURNAME else 1) + attempt // 4)).capitalize()
+        if kind == FEMALE:
+            new += "a" if script == "latin" else "а"
+    return " ".join([new.upper() if old.isupper() and len(old) > 1 else new, *surname])
 
 
 def entities(docs: DataFrame) -> DataFrame:
@@ -170,7 +244,7 @@ def entities(docs: DataFrame) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {(m.lastgroup, canonical(m.lastgroup, m[0])): m[0] for t in batch.column("text") if t.is_valid for m in find_entities(t.as_py())}
+            found = {(e.kind, canonical(e.kind, e.spelling)): e.spelling for t in batch.column("text") if t.is_valid for e in find_entities(t.as_py())}
             yield pa.record_batch({"kind": pa.array([k for k, _ in found], pa.string()), "value": pa.array([v for _, v in found], pa.string()), "spelling": pa.array(found.values(), pa.string())})
 
     found = docs.select("text").mapInArrow(find, "kind string, value string, spelling string")
@@ -219,10 +293,10 @@ def with_surrogates(docs: DataFrame, key: bytes, count: str | None = None) -> Da
             other, n = dict(other) if other is not None else {}, 0
             if text is not None:
                 parts, at = [], 0
-                for m in find_entities(text):
-                    kind = m.lastgroup
-                    parts += [text[at : m.start()], surrogate(key, kind, m[0], other.get(f"{kind} {canonical(kind, m[0])}", 0))]
-                    at, n = m.end(), n + 1
+                for e in find_entities(text):
+                    new = surrogate(key, e.kind, e.spelling, other.get(f"{e.kind} {canonical(e.kind, e.spelling)}", 0))
+                    parts += [text[at : e.start], new.split(" ")[0] if e.kind in (MALE, FEMALE) else new]
+                    at, n = e.end, n + (not e.continues)
                 text = "".join(parts) + text[at:]
             out.append(text)
             counts.append(n)
@@ -238,7 +312,7 @@ def _with_attempts(docs: DataFrame, others: DataFrame) -> tuple[DataFrame, Colum
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(h, m.lastgroup, canonical(m.lastgroup, m[0])) for h, t in zip(batch.column("h").to_pylist(), batch.column("text"), strict=True) if t.is_valid for m in find_entities(t.as_py())]
+            rows = [(h, e.kind, canonical(e.kind, e.spelling)) for h, t in zip(batch.column("h").to_pylist(), batch.column("text"), strict=True) if t.is_valid for e in find_entities(t.as_py())]
             h, kind, value = zip(*rows, strict=True) if rows else ((), (), ())
             yield pa.record_batch({"h": pa.array(h, pa.string()), "kind": pa.array(kind, pa.string()), "value": pa.array(value, pa.string())})
 
