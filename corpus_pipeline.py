@@ -43,8 +43,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents are packed into training sequences."""
-    return packing.packed_texts(docs)
+    """Documents are packed into training sequences, which hold the texts of their pieces."""
+    return packing.training_sequences(docs)
 
 
 STAGES = [

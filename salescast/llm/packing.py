@@ -109,10 +109,28 @@ def packed_sequences(docs: DataFrame, length: str, capacities: tuple[int, ...] =
             }
         )
 
-    kind = "sequence_id string, capacity long, used long, pieces array<struct<doc_id: long, start: long, length: long>>"
+    kind = f"sequence_id string, capacity long, used long, pieces array<struct<doc_id: {docs.schema['doc_id'].dataType.simpleString()}, start: long, length: long>>"
     return grouped.groupBy("part").applyInArrow(fill, kind)
 
 
 def packed_texts(docs: DataFrame, capacities: tuple[int, ...] = CAPACITIES) -> DataFrame:
     """``packed_sequences`` of whole texts, measured in characters."""
     return packed_sequences(docs.select("doc_id", F.length("text").alias("size")), "size", capacities)
+
+
+def training_sequences(docs: DataFrame, capacities: tuple[int, ...] = CAPACITIES) -> DataFrame:
+    """``packed_texts`` with the ``text`` of every piece.
+
+    Rows may share a ``doc_id`` or have none, so texts are found by id and digest.
+    """
+    row = F.struct("doc_id", F.sha2("text", 256).alias("digest"))
+    packed = packed_texts(docs.select(row.alias("doc_id"), "text"), capacities)
+    pieces = packed.select("sequence_id", "capacity", "used", F.posexplode("pieces").alias("place", "piece"))
+    pieces = pieces.select("*", F.col("piece.doc_id.doc_id").alias("id"), F.col("piece.doc_id.digest").alias("digest"))
+    texts = docs.where("text != ''").select(F.col("doc_id").alias("own_id"), F.sha2("text", 256).alias("own_digest"), "text").dropDuplicates(["own_id", "own_digest"])
+    found = pieces.join(texts, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("digest") == F.col("own_digest")))
+    start, length = F.col("piece.start"), F.col("piece.length")
+    text = F.substring("text", (start + 1).cast("int"), length.cast("int"))
+    piece = F.struct("place", F.col("id").alias("doc_id"), start.alias("start"), length.alias("length"), text.alias("text"))
+    whole = found.select("sequence_id", "capacity", "used", piece.alias("piece")).groupBy("sequence_id", "capacity", "used").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+    return whole.withColumn("pieces", F.transform("pieces", lambda p: p.dropFields("place")))
