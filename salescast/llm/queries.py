@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.llm import (
+    filter_audit,
     fingerprints,
+    license_scan,
     near_duplicates,
     packing,
     quality_rules,
@@ -78,3 +80,13 @@ def document_surrogates(spark: SparkSession, data_dir: str, key: str = "change-m
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 to 16,384 characters."""
     return packing.packed_texts(read_table(spark, data_dir, "documents"))
+
+
+def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order and on average."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names or quotes."""
+    return license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
