@@ -135,7 +135,7 @@ def deal_model_retrain_upload(spark: SparkSession, data_dir: str, batch_id: int
     write_master(deals.join(F.broadcast(upto), "batch_id").select(*deals.columns), master)
     current = read_master(spark, master).join(F.broadcast(upto), "batch_id").select(*deals.columns)
     _, result = models.retrain_deal_forest(current, model_store(spark, data_dir, root), trees=trees)
-    return spark.createDataFrame(result.collect(), result.schema)
+    return result
 
 
 def deal_model_weekly_retrain(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -149,4 +149,4 @@ def deal_model_weekly_retrain(spark: SparkSession, data_dir: str, root: str | No
     if deals.isEmpty():
         return spark.createDataFrame([], schema)
     _, result = models.retrain_deal_forest(deals, model_store(spark, data_dir, root), trees=trees)
-    return spark.createDataFrame(result.collect(), result.schema)
+    return result

@@ -4,82 +4,57 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast import workspace
 from salescast.operators import demand as dops
-from salescast.operators import models
+from salescast.operators import demand_model
 from salescast.operators import orders as oops
+from salescast.operators.cell_boosting import BoostingSettings
 from salescast.plans.orders import latest_upload
 from salescast.plans.stores import model_store, store_root
 from salescast.sources import files, tables
 
 FORECAST_YEAR = 2025
 FORECAST_MONTH = 7
-
-
-def _fit_pairs(settings: models.BoostingSettings, *tables: DataFrame) -> list[tuple]:
-    """A classifier and a regressor for each table, all fitted at the same time."""
-    with ThreadPoolExecutor(max_workers=2 * len(tables)) as pool:
-        fits = [[pool.submit(models.fit_demand_models, t, settings, kind) for kind in ("classifier", "regressor")] for t in tables]
-        return [(clf.result()[0], reg.result()[1]) for clf, reg in fits]
-
-
-def train_bundle(spark: SparkSession, clean: DataFrame, root: str,
-                 settings: models.BoostingSettings = models.DEMAND_BOOSTING):
-    """Dictionary, dense coded panel, both models; saved as one versioned bundle."""
-    dictionary = dops.customer_product_codes(clean).persist()
-    panel = dops.with_codes(dops.demand_panel(clean), dictionary).persist()
-    [(classifier, regressor)] = _fit_pairs(settings, panel)
-    path = models.save_demand_bundle(models.ModelStore(spark, root), classifier, regressor, dictionary)
-    return path, panel, dictionary
+HOLDOUT_MONTHS = 3
 
 
 def customer_demand_training(spark: SparkSession, data_dir: str, root: str | None = None,
-                             settings: models.BoostingSettings = models.DEMAND_BOOSTING) -> DataFrame:
-    """Train both demand models on the dense panel; one row of panel counts."""
+                             settings: BoostingSettings = BoostingSettings()) -> DataFrame:
+    """Train both demand models on the dense panel and save them as one bundle; one row of counts."""
     clean = oops.clean_order_lines(tables.order_lines(spark, data_dir))
-    store = model_store(spark, data_dir, root)
-    _, panel, dictionary = train_bundle(spark, clean, store.root, settings)
-    counts = panel.agg(
-        F.count(F.lit(1)).alias("total_training_records"),
-        F.sum("ordered").cast("bigint").alias("ordered_records"),
-    ).crossJoin(
-        dictionary.agg(
-            F.sum((F.col("kind") == "customer").cast("long")).alias("customers"),
-            F.sum((F.col("kind") == "product").cast("long")).alias("products"),
-        )
-    )
-    result = spark.createDataFrame(counts.collect(), counts.schema)
-    panel.unpersist()
-    dictionary.unpersist()
-    return result
+    trained = demand_model.train_demand_model(dops.cells(clean), model_store(spark, data_dir, root), settings)
+    rows = [(0, 0, 0, 0)]
+    if trained:
+        _, panel, ordered = trained
+        rows = [(panel.rows, ordered, panel.customers, panel.products)]
+    return spark.createDataFrame(rows, "total_training_records bigint, ordered_records bigint, customers bigint, products bigint")
 
 
 def customer_demand_forecast(spark: SparkSession, data_dir: str, year: int = FORECAST_YEAR,
                              month: int = FORECAST_MONTH, root: str | None = None,
-                             settings: models.BoostingSettings = models.DEMAND_BOOSTING) -> DataFrame:
+                             settings: BoostingSettings = BoostingSettings()) -> DataFrame:
     """Which customers order which products in a month, and how many units.
 
-    Loads the current bundle once (training one if none exists), scores every known pair,
-    keeps probability > 0.48, decodes with the saved dictionary, and writes the month's
-    totals and the nested view of the first 100 customers by id.
+    Loads the current bundle once (training one if none exists), keeps pairs with a
+    probability above 0.48, and writes the month's totals and the nested view of the first
+    100 customers by id. Without any order there is nothing to forecast.
     """
     store = model_store(spark, data_dir, root)
     path = store.latest("demand_bundle")
     if path is None:
         clean = oops.clean_order_lines(tables.order_lines(spark, data_dir))
-        path, _, _ = train_bundle(spark, clean, store.root, settings)
-    classifier, regressor, dictionary = models.load_demand_bundle(spark, path)
-    grid = dops.scoring_grid(dictionary, year, month)
-    pred = models.predict_demand(classifier, regressor, grid)
-    result = pred.select(
-        "customer_id", "product_id", F.lit(dt.date(year, month, 1)).alias("forecast_month"), "predicted_quantity"
-    ).persist()
+        trained = demand_model.train_demand_model(dops.cells(clean), store, settings)
+        if trained is None:
+            return spark.createDataFrame([], "customer_id string, product_id string, forecast_month date, predicted_quantity bigint")
+        path = trained[0]
+    pairs = demand_model.predict_demand(demand_model.load_demand_model(spark, path), year, month)
     out = workspace.run_folder(spark, "customer_demand_forecast", store_root(spark, data_dir, root))
+    pairs.select("customer_id", "product_id", F.lit(dt.date(year, month, 1)).alias("forecast_month"), "predicted_quantity").write.parquet(os.path.join(out, "forecast"))
+    result = spark.read.parquet(os.path.join(out, "forecast"))
     totals = result.agg(
         F.coalesce(F.sum("predicted_quantity"), F.lit(0)).cast("bigint").alias("total_units"),
         F.count_distinct("customer_id").alias("total_customers"),
@@ -102,13 +77,12 @@ def merged_history(raw: DataFrame, batch_id: int) -> DataFrame:
 
 
 def customer_demand_retrain(spark: SparkSession, data_dir: str, batch_id: int | None = None,
-                            root: str | None = None,
-                            settings: models.BoostingSettings = models.DEMAND_BOOSTING) -> DataFrame:
+                            root: str | None = None, settings: BoostingSettings = BoostingSettings()) -> DataFrame:
     """Merge upload ``batch_id`` (default: the latest) into history and retrain both models.
 
     The merged history is written first; codes are rebuilt from it, so new customers
-    enter the panel. Models fitted on the panel's 'train' months are scored on its last
-    three months; models fitted on every row are saved as a new bundle version.
+    enter the panel. Models fitted on the panel's earlier months are scored on its last
+    three months; models fitted on every month are saved as a new bundle version.
     """
     raw = tables.order_lines(spark, data_dir)
     b = latest_upload(raw) if batch_id is None else batch_id
@@ -116,16 +90,9 @@ def customer_demand_retrain(spark: SparkSession, data_dir: str, batch_id: int |
     history_path = os.path.join(workspace.run_folder(spark, "customer_demand_retrain", base), "merged_history")
     merged_history(raw, b).write.parquet(history_path)
     merged = spark.read.parquet(history_path)
-    dictionary = dops.customer_product_codes(merged).persist()
-    panel = dops.with_codes(dops.demand_panel(merged), dictionary)
-    split = dops.holdout_split(panel, lines=merged).persist()
-    holdout, (classifier, regressor) = _fit_pairs(settings, split.where("split = 'train'"), split)
-    quality = models.demand_quality(*holdout, split.where("split = 'valid'")).first()
-    models.save_demand_bundle(model_store(spark, data_dir, root), classifier, regressor, dictionary)
-    total = split.count()
-    split.unpersist()
-    dictionary.unpersist()
+    trained = demand_model.train_demand_model(dops.cells(merged), model_store(spark, data_dir, root), settings, holdout=HOLDOUT_MONTHS)
+    quality = demand_model.holdout_quality(spark, *trained[:2], HOLDOUT_MONTHS) if trained else (0.0, 0.0)
     return spark.createDataFrame(
-        [(total, float(quality["order_prediction_accuracy"]), float(quality["quantity_mae"]))],
+        [(merged.count(), *quality)],
         "total_training_records bigint, order_prediction_accuracy double, quantity_mae double",
     )

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from salescast.operators import leads, models
+from salescast.operators.cell_boosting import BoostingSettings
 from salescast.plans import deal_jobs, demand_jobs, orders, series, volume_jobs
 from salescast.plans import demand as demand_q
 
 FAST_DEAL = models.BoostingSettings(trees=8, depth=4, rate=0.1, row_sample=0.9, feature_sample="0.8")
-FAST_DEMAND = models.BoostingSettings(trees=3, depth=4, rate=0.1)
+FAST_DEMAND = BoostingSettings(trees=20, rate=0.1)
 
 
 @pytest.fixture()
@@ -65,7 +66,7 @@ def test_demand_jobs(spark, sf_dir, root):
     assert forecast.where("predicted_quantity < 1").count() == 0
     assert forecast.select("forecast_month").distinct().collect()[0][0].isoformat() == "2025-07-01"
     metrics = demand_jobs.customer_demand_retrain(spark, sf_dir, root=root, settings=FAST_DEMAND).first()
-    assert metrics.total_training_records > 0
+    assert metrics.total_training_records == orders.order_upload_merge(spark, sf_dir).count()
     assert 0 <= metrics.order_prediction_accuracy <= 1
 
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from salescast.operators import models
 from salescast.operators import orders as oops
+from salescast.operators.cell_boosting import BoostingSettings
 from salescast.plans import deal_jobs, text_jobs
 from salescast.streaming import jobs
 from salescast.streaming.order_uploads import UploadState, apply_upload
 from tests.compare import assert_same
 
-FAST_DEMAND = models.BoostingSettings(trees=2, depth=3, rate=0.1)
+FAST_DEMAND = BoostingSettings(trees=5, depth=3, rate=0.1)
 
 
 @pytest.fixture()
@@ -40,8 +41,11 @@ def test_order_upload_ingest_and_replay(spark, odd_dir, duck_odd, root):
 def test_order_arrival_stream(spark, sf_dir, duck, root):
     ledger = jobs.order_arrival_stream(spark, sf_dir, root=root, settings=FAST_DEMAND)
     assert_same(ledger, duck, jobs.ORDER_ARRIVAL_STREAM_SQL)
+    versions = models.ModelStore(spark, f"{root}/models").versions("demand_bundle")
+    assert len(versions) == ledger.count()  # one model for each upload
     again = jobs.order_arrival_stream(spark, sf_dir, root=root, settings=FAST_DEMAND)
     assert_same(again, duck, jobs.ORDER_ARRIVAL_STREAM_SQL)
+    assert models.ModelStore(spark, f"{root}/models").versions("demand_bundle") == versions
 
 
 def test_deal_arrival_stream(spark, sf_dir, duck, root):
