@@ -27,8 +27,8 @@ SENTIMENT_LABELS = ["positive", "neutral", "negative"]
 # from the block's first { to its last }.
 FENCED_BLOCK = r"(?s)```json(.*?)```"
 BLOCK_OBJECT = r"(?s)(\{.*\})"
-# The first "text" value of a reply that is not valid JSON.
-LOOSE_TEXT = r"\"text\":\s*\"([^\"]+)\""
+# What comes before a text value in a reply that is not valid JSON.
+TEXT_OPENING = r'"text":\s*"'
 # Tokens: maximal runs of Unicode letters and digits.
 TOKEN = r"[\p{L}\p{N}]+"
 
@@ -72,7 +72,7 @@ def parse_json(raw: Column) -> Column:
     """
     in_array = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"value":'), raw, F.lit("}")))
-    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(raw))
+    return F.when(in_object.isNotNull(), F.try_variant_get(in_array, "$[0]", "variant"))
 
 
 def extract_reply_text(reply: Column) -> Column:
@@ -83,8 +83,9 @@ def extract_reply_text(reply: Column) -> Column:
         F.schema_of_variant(F.try_variant_get(parsed, path, "variant")) == "STRING",
         F.try_variant_get(parsed, path, "string"),
     )
-    found = F.regexp_replace(F.regexp_extract(reply, LOOSE_TEXT, 1), r"\\n", "\n")
-    loose = F.when(reply.rlike(LOOSE_TEXT), found)
+    behind = F.get(F.split(reply, TEXT_OPENING, 2), F.lit(1))
+    value = F.when(F.contains(behind, F.lit('"')), F.substring_index(behind, '"', 1))
+    loose = F.replace(value, F.lit("\\n"), F.lit("\n"))
     return F.when(parsed.isNotNull(), strict).otherwise(loose)
 
 

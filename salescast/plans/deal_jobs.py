@@ -16,6 +16,7 @@ from salescast import workspace
 from salescast.operators import leads, models
 from salescast.plans.stores import model_store, store_root
 from salescast.sources import tables
+from salescast.sources.uploads import read_deal_files
 
 
 DEAL_UPLOAD_INGEST_SQL = """
@@ -80,7 +81,17 @@ def write_master(deals: DataFrame, master: str, part: str = "all") -> None:
 
 
 def read_master(spark: SparkSession, master: str) -> DataFrame:
-    return spark.read.parquet(master).drop("part")
+    """The master table; Spark reads folder names as int where they fit, so the id is cast back."""
+    return spark.read.parquet(master).drop("part").withColumn("batch_id", F.col("batch_id").cast("bigint"))
+
+
+def import_deal_files(spark: SparkSession, folder: str, master: str) -> DataFrame:
+    """Append every deal file under ``folder`` to the ``master`` table once, and return the table.
+
+    A file that comes again, or after a crash, replaces its own rows.
+    """
+    write_master(read_deal_files(spark, folder), master)
+    return read_master(spark, master)
 
 
 def master_summary(master: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescast import workspace
 from salescast.functions import deal_verdict, round_half_even
 from salescast.operators import leads, metrics
 from salescast.sources import tables
@@ -85,10 +86,17 @@ FROM f
 """
 
 
-def lead_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's validity and the failing declared fields."""
-    v = leads.validate_requests(tables.lead_requests(spark, data_dir))
-    return v.select("request_id", "received_at", "lead_id", "valid", "errors")
+def lead_request_validation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each request's validity and the failing declared fields.
+
+    The requests are parsed once and stored: folder ``valid=true`` keeps the typed fields for
+    scoring, ``valid=false`` is the quarantine with each request's errors.
+    """
+    folder = workspace.run_folder(spark, "lead_request_validation", root)
+    validated = leads.validate_requests(tables.lead_requests(spark, data_dir))
+    validated.write.partitionBy("valid").parquet(folder)
+    stored = spark.read.schema(validated.schema).parquet(folder)
+    return stored.select("request_id", "received_at", "lead_id", "valid", "errors")
 
 
 def deal_score_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescast import workspace
 from salescast.operators import orders as ops
 from salescast.sources import tables
+from salescast.sources.uploads import read_order_files
 
 REPORT_START = dt.date(2023, 1, 1)
 REPORT_END = dt.date(2024, 12, 31)
@@ -175,9 +177,16 @@ def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean(spark, data_dir)
 
 
-def rejected_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines that cleaning drops, with the first failing check."""
-    return ops.rejected_order_lines(_raw(spark, data_dir))
+def import_order_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean order lines of all CSV uploads under ``folder``, whatever layout each file has."""
+    return ops.clean_order_lines(read_order_files(spark, folder))
+
+
+def rejected_order_lines(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Raw lines that cleaning drops, with the first failing check, from the quarantine table they are written to."""
+    quarantine = workspace.run_folder(spark, "rejected_order_lines", root)
+    ops.rejected_order_lines(_raw(spark, data_dir)).write.parquet(quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def order_lines_in_period(

@@ -1,4 +1,4 @@
-"""File sources and sinks: order CSV uploads, deal CSVs, lead JSON, recordings, CSV reports."""
+"""File sources and sinks: order CSV files without header, lead JSON, recordings, CSV reports."""
 
 from __future__ import annotations
 
@@ -34,16 +34,6 @@ def fixed_order_columns(df: DataFrame) -> DataFrame:
     return df.select(*[df[c].alias(n) for c, n in zip(first, ORDER_FIELDS)], *df.columns[len(ORDER_FIELDS):])
 
 
-def read_deal_csv(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
-    """Deal CSV files with a header and inferred column types; every matching file is read."""
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", True)
-        .option("pathGlobFilter", glob)
-        .csv(path)
-    )
-
-
 def read_lead_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Lead records as JSON lines, typed by the declared schema; no batch-size cap."""
     return spark.read.schema(schema).json(path)

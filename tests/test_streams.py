@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -72,6 +73,27 @@ def test_latest_reply_verdicts(spark, sf_dir, root):
     assert valid_scores.where("score IS NULL OR score < 0 OR score > 100").count() == 0
 
 
+def test_latest_verdict_over_many_batches(spark, root):
+    """The replies are made up. Each file is a micro-batch of its own; later runs go on from the state."""
+    good = '{"candidates":[{"content":{"parts":[{"text":"{\\"sentiment\\":\\"%s\\",\\"explanation\\":\\"x\\",\\"confidence_score\\":1}"}]}}]}'
+    schema = "reply_id long, kind string, replied_at timestamp, recording_id long, text_id long, reply string"
+    at = lambda minute: dt.datetime(2025, 1, 1, 8, minute)
+    files = [
+        [(1, "sentiment", at(1), None, 7, good % "positive"), (2, "sentiment", at(2), None, None, "{}")],
+        [(3, "sentiment", at(3), None, 7, "{}"), (4, "sentiment", at(4), None, None, good % "neutral")],
+        [(5, "sentiment", at(5), None, None, good % "negative"), (6, "lead_score", at(6), 7, None, "{}")],
+    ]
+    results = []
+    for rows in (files[:2], files[2:]):
+        for part in rows:
+            spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{root}/in/model_replies.parquet")
+        found = jobs.latest_reply_verdicts(spark, f"{root}/in", root=f"{root}/state", max_files=1).collect()
+        results.append({(r.kind, r.source_id): (r.reply_id, r.sentiment) for r in found})
+        assert len(found) == len(results[-1])
+    assert results[0] == {("sentiment", 7): (1, "positive"), ("sentiment", None): (4, "neutral")}
+    assert results[1] == {("sentiment", 7): (1, "positive"), ("sentiment", None): (5, "negative"), ("lead_score", 7): (6, None)}
+
+
 def test_lead_request_scoring_stream_matches_batch(spark, sf_dir, root):
     fast = models.BoostingSettings(trees=5, depth=3, rate=0.1, row_sample=0.9, feature_sample="0.8")
     deal_jobs.deal_model_training(spark, sf_dir, root=root, settings=fast)

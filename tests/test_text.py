@@ -155,3 +155,13 @@ def test_cues_and_prompts(spark, sf_dir):
         screened.withColumnRenamed("text_id", "source_id"), "source_id"
     )
     assert joined.where(~F.col("prompt").contains(F.col("clean_text"))).count() == 0
+
+
+def test_loose_reply_text(spark):
+    """Replies that are no JSON, made up for the test."""
+    replies = {
+        '{"text": "", "text": "later"': "", '"text":"a\\nb" x': "a\nb", '{"text": "open end': None, "busy": None,
+        '{"candidates": []} "text": "tail"': "tail",
+    }
+    rows = spark.createDataFrame([(r,) for r in replies], "reply string")
+    assert {r[0]: r[1] for r in rows.select("reply", ops.extract_reply_text(F.col("reply"))).collect()} == replies
