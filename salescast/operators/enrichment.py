@@ -16,10 +16,12 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salescast.workspace import ship_package
+from salescast.operators.orders import broadcast_if_small
+from salescast.workspace import path_exists, ship_package
 
 Backend = Callable[[str, bytes | None, str | None], str]
 
@@ -115,6 +117,38 @@ def apply_model(requests: DataFrame, make_backend: Callable[[], Backend], prompt
     return requests.mapInPandas(run, schema)
 
 
+def request_digest(prompt: str, payload: str | None, mime: str | None) -> Column:
+    """Names a request by everything that is sent, so equal requests have equal names."""
+    parts = [F.sha2(F.coalesce(F.col(c).cast("binary"), F.lit(b"")), 256) for c in (prompt, payload, mime) if c]
+    return F.sha2(F.concat(*parts), 256)
+
+
+def answer_requests(requests: DataFrame, make_backend: Callable[[], Backend], ledger: str, prompt: str = "prompt",
+                    payload: str | None = None, mime: str | None = None, waves: int = 4, **options) -> DataFrame:
+    """Reply or error of every request, each sent only while the ``ledger`` has no reply to it.
+
+    The ledger is a table of (digest, reply, error, replied_at) that grows by one write a wave. A
+    job that was stopped goes on behind its last wave; failed requests are sent again. More
+    waves repeat less after a stop, but each one reads the payloads. Returns the columns of
+    ``requests`` without the payload, and ``reply``, ``error`` and ``replied_at``.
+    """
+    spark = requests.sparkSession
+    keyed = requests.withColumn("digest", request_digest(prompt, payload, mime))
+
+    def stored() -> DataFrame:
+        schema = "digest string, reply string, error string, replied_at timestamp"
+        return spark.read.schema(schema).parquet(ledger) if path_exists(spark, ledger) else spark.createDataFrame([], schema)
+
+    for wave in range(waves):
+        answered = broadcast_if_small(stored().where("reply IS NOT NULL").select("digest"))
+        pending = keyed.where(F.pmod(F.xxhash64("digest"), F.lit(waves)) == wave).join(answered, "digest", "left_anti")
+        sent = apply_model(pending, make_backend, prompt, payload, mime, **options)
+        sent.select("digest", "reply", "error", F.current_timestamp().alias("replied_at")).write.mode("append").parquet(ledger)
+    best = F.max(F.struct(F.col("reply").isNotNull(), "replied_at", "reply", "error")).alias("best")
+    last = stored().groupBy("digest").agg(best).select("digest", "best.reply", "best.error", "best.replied_at")
+    return keyed.drop(*[c for c in (payload, mime) if c]).join(last, "digest").drop("digest")
+
+
 def word_list_backend_factory(lexicon_rows: list[tuple[str, str, float]]) -> Callable[[], Backend]:
     """A factory for ``WordListBackend`` from (term, polarity, weight) rows."""
     words = {t: (w if p == "positive" else -w) for t, p, w in lexicon_rows if p in ("positive", "negative")}

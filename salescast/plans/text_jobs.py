@@ -12,7 +12,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast import workspace
 from salescast.operators import enrichment
 from salescast.operators import text as ops
 from salescast.plans import text as text_q
@@ -70,17 +69,13 @@ def recording_lead_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hosted_model_enrichment(spark: SparkSession, data_dir: str, make_backend=None, root: str | None = None) -> DataFrame:
-    """Send every prepared request to a model backend and store each raw reply or error.
+    """Send every prepared request to a model backend and return each raw reply or error.
 
     Without a backend, the offline word-list backend answers text requests; recording
-    requests need a hosted model and get an error row. Replies are written before they
-    are returned, since model calls are not repeatable.
+    requests need a hosted model and get an error row. Replies are kept in a ledger, so a job
+    that runs again sends only what has no reply yet.
     """
-    prompts = text_q.model_prompt_requests(spark, data_dir)
-    recs = tables.recordings(spark, data_dir).select(
-        F.lit("lead_score").alias("kind"), F.col("recording_id").alias("source_id"), "content", "content_type"
-    )
-    requests = prompts.join(recs, ["kind", "source_id"], "left")
+    requests = text_q.model_prompt_requests(spark, data_dir, with_audio=True)
     if make_backend is None:
         lexicon = tables.lexicon(spark, data_dir)
         if lexicon.count() > _LEXICON_LIMIT:
@@ -88,8 +83,5 @@ def hosted_model_enrichment(spark: SparkSession, data_dir: str, make_backend=Non
         make_backend = enrichment.word_list_backend_factory(
             [(r.term, r.polarity, r.weight) for r in lexicon.select("term", "polarity", "weight").collect()]
         )
-    replies = enrichment.apply_model(requests, make_backend, payload="content", mime="content_type")
-    out = os.path.join(workspace.run_folder(spark, "hosted_model_enrichment", store_root(spark, data_dir, root)),
-                       "replies")
-    replies.select("kind", "source_id", "prompt", "reply", "error", F.current_timestamp().alias("replied_at")).write.parquet(out)
-    return spark.read.parquet(out)
+    ledger = os.path.join(store_root(spark, data_dir, root), "model_requests")
+    return enrichment.answer_requests(requests, make_backend, ledger, payload="content", mime="content_type")

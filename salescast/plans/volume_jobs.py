@@ -82,6 +82,17 @@ def _load_or_train(spark, data_dir, root, clean):
     return params
 
 
+def _model_forecast(spark: SparkSession, params: dict, seeds: DataFrame, horizon: DataFrame) -> DataFrame:
+    """Recursive forecast of each product with a seed window, back in units."""
+    steps = horizon.groupBy("product_id").agg(F.array_sort(F.collect_list("forecast_month")).alias("months"))
+    scaled = vm.rollout(spark, params, seeds.join(steps, "product_id"))
+    span = (F.col("max_quantity") - F.col("min_quantity")).cast("double")
+    units = F.col("scaled") * F.when(span == 0, 1.0).otherwise(span) + F.col("min_quantity")
+    return scaled.join(seeds.select("product_id", "min_quantity", "max_quantity"), "product_id").select(
+        "product_id", "forecast_month", round_half_even(units).cast("bigint").alias("quantity"), F.lit("model").alias("method"),
+    )
+
+
 def product_volume_forecast(spark: SparkSession, data_dir: str, year: int = TARGET_YEAR, month: int = TARGET_MONTH,
                             root: str | None = None) -> DataFrame:
     """Monthly units per product to a target month: recurrent model where a seed window exists.
@@ -96,17 +107,7 @@ def product_volume_forecast(spark: SparkSession, data_dir: str, year: int = TARG
     seeds = sops.seed_windows(scaled)
     horizon = sops.forecast_horizon(monthly, sops.product_universe(monthly, products), year, month)
     params = _load_or_train(spark, data_dir, root, clean)
-    steps = horizon.groupBy("product_id").agg(F.array_sort(F.collect_list("forecast_month")).alias("months"))
-    seeded = seeds.join(steps, "product_id")
-    scaled_pred = vm.rollout(spark, params, seeded)
-    rng = F.when(F.col("max_quantity") == F.col("min_quantity"), F.lit(1.0)).otherwise(
-        (F.col("max_quantity") - F.col("min_quantity")).cast("double")
-    )
-    model_rows = scaled_pred.join(seeds.select("product_id", "min_quantity", "max_quantity"), "product_id").select(
-        "product_id", "forecast_month",
-        round_half_even(F.col("scaled") * rng + F.col("min_quantity")).cast("bigint").alias("quantity"),
-        F.lit("model").alias("method"),
-    )
+    model_rows = _model_forecast(spark, params, seeds, horizon)
     forecast = sops.combine_with_fallback(model_rows, horizon, monthly, seeds)
     out = workspace.run_folder(spark, "product_volume_forecast", store_root(spark, data_dir, root))
     forecast.write.parquet(os.path.join(out, "forecast"))
@@ -115,6 +116,35 @@ def product_volume_forecast(spark: SparkSession, data_dir: str, year: int = TARG
     return written
 
 
+def volume_forecast_backtest(spark: SparkSession, data_dir: str, months: int = 3, epochs: int = TRAIN_EPOCHS,
+                             rate: float = TRAIN_RATE) -> DataFrame:
+    """Forecast the last ``months`` months from the ones before, beside what was really ordered.
+
+    Scaling, training windows, seeds and means use earlier months only, and the network is
+    trained anew and not saved, so later orders cannot leak into the forecast. ``naive`` is the
+    product's last observed quantity before the forecast. Products with fewer than six
+    earlier months get their mean, as do all when there is nothing to train on.
+    """
+    workspace.ensure_checkpoint_dir(spark)
+    monthly = oops.monthly_product_volume(oops.clean_order_lines(tables.order_lines(spark, data_dir))).checkpoint()
+    last = F.lit(monthly.agg(F.max("order_month")).first()[0]).cast("date")
+    past = monthly.where(F.col("order_month") <= F.add_months(last, -months))
+    ahead = F.explode(F.transform(F.sequence(F.lit(1 - months), F.lit(0)), lambda i: F.add_months(last, i)))
+    horizon = past.select("product_id").distinct().select("product_id", ahead.alias("forecast_month"))
+    scaled = sops.scaled_monthly_volume(past)
+    windows, seeds = sops.training_windows(scaled), sops.seed_windows(scaled)
+    if windows.isEmpty():
+        seeds = seeds.limit(0)
+        params = vm.init_params(0)
+    else:
+        params, _ = vm.train(spark, windows, epochs=epochs, rate=rate)
+    forecast = sops.combine_with_fallback(_model_forecast(spark, params, seeds, horizon), horizon, past, seeds)
+    naive = past.groupBy("product_id").agg(F.max_by("quantity", "order_month").alias("naive"))
+    actual = monthly.select("product_id", F.col("order_month").alias("forecast_month"), F.col("quantity").alias("actual"))
+    rows = forecast.withColumnRenamed("quantity", "forecast").join(naive, "product_id").join(actual, ["product_id", "forecast_month"], "left")
+    return rows.select("product_id", "forecast_month", "forecast", "naive", F.coalesce("actual", F.lit(0)).cast("bigint").alias("actual"), "method")
+
+
 def validate_upload(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean lines, rejected lines with reasons) of an order upload, read by the fixed schema."""
     fixed = files.fixed_order_columns(raw)

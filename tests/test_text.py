@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from salescast.operators import enrichment
 from salescast.operators import text as ops
 from salescast.plans import text as q
 from tests.compare import assert_same
@@ -165,3 +167,23 @@ def test_loose_reply_text(spark):
     }
     rows = spark.createDataFrame([(r,) for r in replies], "reply string")
     assert {r[0]: r[1] for r in rows.select("reply", ops.extract_reply_text(F.col("reply"))).collect()} == replies
+
+
+def test_answered_requests_are_not_sent_again(spark, tmp_path):
+    """The requests and replies are made up; each call leaves a file behind."""
+    calls = tmp_path / "calls"
+    calls.mkdir()
+
+    def backend():
+        def call(prompt, payload, mime):
+            (calls / uuid.uuid4().hex).write_text(prompt)
+            if prompt == "fails" and len([c for c in calls.iterdir() if c.read_text() == "fails"]) == 1:
+                raise RuntimeError("busy")
+            return prompt.upper()
+        return call
+
+    ask = lambda prompts: {r.prompt: (r.reply, r.error) for r in enrichment.answer_requests(
+        spark.createDataFrame([(p, b"x") for p in prompts], "prompt string, audio binary"), backend, f"{tmp_path}/ledger", payload="audio").collect()}
+    assert ask(["a", "fails"]) == {"a": ("A", None), "fails": (None, "RuntimeError: busy")}
+    assert ask(["a", "fails", "b"]) == {"a": ("A", None), "fails": ("FAILS", None), "b": ("B", None)}
+    assert sorted(c.read_text() for c in calls.iterdir()) == ["a", "b", "fails", "fails"]

@@ -6,8 +6,10 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from salescast.operators import volume_model as vm
+from salescast.plans import volume_jobs
 
 
 def test_gradients_match_finite_differences():
@@ -55,3 +57,24 @@ def test_training_is_partition_independent_and_learns(spark):
     p3, log3 = vm.train(spark, w.repartition(3), epochs=30, rate=0.01)
     assert np.allclose(vm.flatten(p1), vm.flatten(p3), atol=1e-9)
     assert log1.losses[-1] < log1.losses[0]
+
+
+def test_backtest_knows_only_earlier_months(spark, tmp_path):
+    """The orders are made up: one regular product, one rare, one that starts too late."""
+    def lines(late):
+        rows = [("A", f"20{22 + m // 12}-{m % 12 + 1:02}-03", 10.0 + m % 4) for m in range(20)]
+        rows += [("B", "2023-02-01", 7.0), ("B", "2023-03-01", 4.0), ("C", "2023-08-01", 5.0), ("A", "2023-08-09", late)]
+        return [("C1", p, d, q, d, 1, "2024-01-01") for p, d, q in rows]
+
+    results = []
+    for i, late in enumerate((1.0, 900.0)):
+        schema = "customer_id string, product_id string, order_date string, quantity double, last_refill_date string, batch_id long, t string"
+        rows = spark.createDataFrame(lines(late), schema).withColumn("received_at", F.to_timestamp("t")).drop("t")
+        rows.write.parquet(f"{tmp_path}/{i}/order_lines.parquet")
+        found = volume_jobs.volume_forecast_backtest(spark, f"{tmp_path}/{i}", epochs=3).collect()
+        results.append({(r.product_id, r.forecast_month.month): (r.forecast, r.naive, r.method) for r in found})
+        actual = {(r.product_id, r.forecast_month.month): r.actual for r in found}
+    assert results[0] == results[1] and set(actual) == {(p, m) for p in "AB" for m in (6, 7, 8)}
+    assert {results[0]["B", m] for m in (6, 7, 8)} == {(5, 4, "mean")} and results[0]["A", 6][1:] == (10, "model")
+    assert actual["A", 8] == 913
+    assert actual["B", 8] == 0
