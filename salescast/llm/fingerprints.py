@@ -13,11 +13,15 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salescast import workspace
 from salescast.functions.columns import pin
 from salescast.llm.text_statistics import word_array
 
 BITS = 128
+#: Fingerprints of near copies differ in so many bits at most.
+RADIUS = 6
 _HALVES = range(BITS // 64)
+_SALTS = 16
 _LANES = (1 << 32) + 1  # adds up bit j and bit j + 32 in one sum
 
 
@@ -56,12 +60,11 @@ def likeness(a: list[Column], b: list[Column]) -> Column:
     return F.greatest(F.lit(0.0), F.cos(distance(a, b) * F.lit(math.pi / BITS)))
 
 
-def near_fingerprints(queries: DataFrame, table: DataFrame, radius: int = 6) -> DataFrame:
-    """All pairs (``query``, ``match``) of ids whose fingerprints differ in at most ``radius`` bits.
+def _near_pairs(queries: DataFrame, table: DataFrame, radius: int) -> DataFrame:
+    """Pairs of fingerprints (``a0``, ``a1``) of queries and (``b0``, ``b1``) within ``radius`` bits.
 
-    Both inputs have ``id``, ``f0`` and ``f1``. The bits are cut into ``radius + 2`` blocks. Of
-    these at least two are equal in a matching pair, so one table for each two blocks,
-    keyed by their bits, finds every pair. Rows with equal fingerprints are joined once.
+    The bits are cut into ``radius + 2`` blocks. Of these at least two are equal in a matching
+    pair, so one table for each two blocks, keyed by their bits, finds every pair.
     """
     blocks = radius + 2
     size = math.ceil(BITS / blocks)
@@ -71,12 +74,35 @@ def near_fingerprints(queries: DataFrame, table: DataFrame, radius: int = 6) ->
     groups = [t.select("f0", "f1").distinct().select("f0", "f1", F.explode(tables).alias("key")) for t in (queries, table)]
     a, b = (g.select("key", *[F.col(f"f{s}").alias(f"{n}{s}") for s in _HALVES]) for g, n in zip(groups, "ab", strict=True))
     own, other = ([F.col(f"{n}{s}") for s in _HALVES] for n in "ab")
-    pairs = a.join(b, "key").where(distance(own, other) <= radius).select(*own, *other).distinct()
+    return a.join(b, "key").where(distance(own, other) <= radius).select(*own, *other).distinct()
+
+
+def near_fingerprints(queries: DataFrame, table: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """All pairs (``query``, ``match``) of ids whose fingerprints differ in at most ``radius`` bits.
+
+    Both inputs have ``id``, ``f0`` and ``f1``. Rows with equal fingerprints are compared once.
+    """
+    pairs = _near_pairs(queries, table, radius)
     for side, rows, name in (("a", queries, "query"), ("b", table, "match")):
         pairs = pairs.join(rows.select(F.col("id").alias(name), *[F.col(f"f{s}").alias(f"{side}{s}") for s in _HALVES]), [f"{side}{s}" for s in _HALVES])
     return pairs.select("query", "match")
 
 
+def with_near_counts(prints: DataFrame, asked: Column, name: str, radius: int = RADIUS) -> DataFrame:
+    """Add ``name``: how many other fingerprints of the table lie within ``radius`` bits.
+
+    Only rows for which ``asked`` holds are searched for; the others get null. Copies count once.
+    ``prints`` has ``f0`` and ``f1`` and should be written down, as it is read three times.
+    """
+    pairs = _near_pairs(prints.where(asked), prints, radius)
+    near = pairs.groupBy("a0", "a1").agg((F.count("*") - 1).alias(name))
+    # Copies share a fingerprint, so its count is laid out several times and they choose one.
+    near = near.select(F.col("a0").alias("f0"), F.col("a1").alias("f1"), name, F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt"))
+    salted = prints.where(asked).withColumn("salt", (F.rand(1) * _SALTS).cast("int"))
+    found = salted.join(near, ["f0", "f1", "salt"]).drop("salt")
+    return found.unionByName(prints.where(~asked).withColumn(name, F.lit(None).cast("long")))
+
+
 def _with_neighbours(docs: DataFrame) -> DataFrame:
     """Lay documents out in blocks of descending ``doc_id``.
 
@@ -107,7 +133,11 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     Missing texts count as empty, a missing ``doc_id`` as the smallest. Rows that share a
     ``doc_id`` follow each other in the order of a hash of their texts. One text shuffle serves
     the neighbours and all sums.
+
+    For every twentieth document (``doc_id`` divisible by 20) ``n_near`` counts the other
+    fingerprints of the whole table within ``RADIUS`` bits; for the rest it is null.
     """
+    workspace.ensure_checkpoint_dir(docs.sparkSession)
     order = Window.partitionBy("block").orderBy("guest", F.desc("id"), F.xxhash64("text"))
     rows = _with_neighbours(docs).select("*", F.row_number().over(order).alias("place"), F.lead("text").over(order).alias("next"))
     n = F.length("text")
@@ -123,7 +153,9 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     prints = prints.select("*", *[F.lead(f"own{s}").over(order).alias(f"next{s}") for s in _HALVES]).where(~F.col("guest"))
     own, edited, following = ([F.col(f"{n}{s}") for s in _HALVES] for n in ("own", "edited", "next"))
     shown = lambda halves: F.lower(F.concat(*[F.lpad(F.hex(h), 16, "0") for h in halves]))
-    return prints.select(
+    prints = prints.select(
         "doc_id", "n_chars", "edited_sha256", shown(own).alias("fingerprint"), shown(edited).alias("edited_fingerprint"),
-        likeness(own, edited).alias("near_edited"), likeness(own, following).alias("near_next"),
-    )
+        likeness(own, edited).alias("near_edited"), likeness(own, following).alias("near_next"), *[h.alias(f"f{s}") for s, h in enumerate(own)],
+    ).checkpoint()
+    asked = F.coalesce(F.col("doc_id") % 20 == 0, F.lit(False))
+    return with_near_counts(prints, asked, "n_near").drop("f0", "f1")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from salescast import workspace
 from salescast.llm.components import connected_components
+from salescast.llm.names import free_prefix
 from salescast.llm.words import Words, mix, slices, text_buffer
 
 BAND_ROWS = 5
@@ -254,10 +255,10 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
 
     Of rows that share both ``doc_id`` and text one stays. Documents without words stay.
     """
-    keys = ["_dup_id", "_dup_text"]
-    keyed = docs.withColumns({"_dup_id": F.coalesce("doc_id", F.lit(NO_ID)), "_dup_text": F.xxhash64("text")})
+    keys = [free_prefix(docs) + name for name in ("id", "text")]
+    keyed = docs.withColumns(dict(zip(keys, (F.coalesce("doc_id", F.lit(NO_ID)), F.xxhash64("text")), strict=True)))
     groups = near_duplicate_groups(docs, shingle_words, percent).where("node is not null")
     rows = groups.select("component_id", F.struct("id", "text_hash").alias("row")).distinct()
     first = rows.groupBy("component_id").agg(F.min("row").alias("first"))
-    gone = rows.join(first, "component_id").where("row != first").select(F.col("row.id").alias("_dup_id"), F.col("row.text_hash").alias("_dup_text"))
+    gone = rows.join(first, "component_id").where("row != first").select(F.col("row.id").alias(keys[0]), F.col("row.text_hash").alias(keys[1]))
     return keyed.join(gone, keys, "left_anti").dropDuplicates(keys).select(*docs.columns)

@@ -10,17 +10,23 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescast import workspace
+from salescast.llm.token_counts import TokenCounter, shared_vocabulary, token_counter
 
 CAPACITIES = (2048, 4096, 8192, 16384)
 GROUP_ROWS = 20_000
+#: A character has eight bytes at most when it is normalised, and a token one byte at least.
+_TOKENS_PER_CHARACTER = 8
+_WORD = regex.compile(r"\S+\s*|^\s+")
 OVERHEAD, ATTENTION = 64, 1 / 65536
 
 
@@ -113,24 +119,70 @@ def packed_sequences(docs: DataFrame, length: str, capacities: tuple[int, ...] =
     return grouped.groupBy("part").applyInArrow(fill, kind)
 
 
-def packed_texts(docs: DataFrame, capacities: tuple[int, ...] = CAPACITIES) -> DataFrame:
-    """``packed_sequences`` of whole texts, measured in characters."""
-    return packed_sequences(docs.select("doc_id", F.length("text").alias("size")), "size", capacities)
+def cut_text(text: str, most: int, counter: TokenCounter) -> list[tuple[int, int, int]]:
+    """Consecutive pieces of a text with ``most`` tokens at most: start, length (characters), tokens.
+
+    Pieces end behind white space, where no token continues. Only a word that is too long by
+    itself is cut inside, into pieces so short that they fit whatever they hold; of these some may
+    be white space without a token.
+    """
+    total = counter.count([text])[0]
+    if total <= most:
+        return [(0, len(text), total)] if total else []
+    ends = [m.end() for m in _WORD.finditer(text)]
+    ends[-1] = len(text)
+    begins = [0, *ends[:-1]]
+    pieces: list[tuple[int, int, int]] = []
+    start = size = 0
+    for begin, end, tokens in zip(begins, ends, counter.count([text[a:b] for a, b in zip(begins, ends, strict=True)]), strict=True):
+        if size and size + tokens > most:
+            pieces.append((start, begin - start, size))
+            start, size = begin, 0
+        if tokens > most:
+            step = max(1, most // _TOKENS_PER_CHARACTER)
+            parts = range(start, end, step)
+            counts = counter.count([text[i : min(i + step, end)] for i in parts])
+            pieces += [(i, min(step, end - i), n) for i, n in zip(parts, counts, strict=True)]
+            start = end
+        else:
+            size += tokens
+    return [*pieces, *([(start, len(text) - start, size)] if size else [])]
+
+
+def packed_texts(docs: DataFrame, tokenizer_file: str, capacities: tuple[int, ...] = CAPACITIES, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``packed_sequences`` of whole texts, measured in tokens of the given vocabulary.
+
+    A piece is (``doc_id``, ``start``, ``length``, ``tokens``), with start and length in characters of
+    the text; ``keys`` names other columns to know the document by. Texts longer than the largest capacity are cut between words. Texts without a
+    token, missing ones among them, are in no sequence.
+    """
+    workspace.ship_package(docs.sparkSession)
+    vocabulary, most = shared_vocabulary(docs.sparkSession, tokenizer_file), max(capacities)
+
+    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        counter = token_counter(vocabulary.value)
+        for texts in batches:
+            yield pd.Series([cut_text(t or "", most, counter) for t in texts], dtype=object)
+
+    pieces = F.pandas_udf(cut, "array<struct<start: long, length: long, tokens: long>>")("text")
+    pieces, names = docs.select(*keys, F.inline(pieces)), (*keys, "start", "length")
+    packed = packed_sequences(pieces.select(F.struct(*names).alias("doc_id"), "tokens"), "tokens", capacities)
+    whole = lambda p: F.struct(*[p["doc_id"][c].alias(c) for c in names], p["length"].alias("tokens"))
+    return packed.withColumn("pieces", F.transform("pieces", whole))
 
 
-def training_sequences(docs: DataFrame, capacities: tuple[int, ...] = CAPACITIES) -> DataFrame:
+def training_sequences(docs: DataFrame, tokenizer_file: str, capacities: tuple[int, ...] = CAPACITIES) -> DataFrame:
     """``packed_texts`` with the ``text`` of every piece.
 
     Rows may share a ``doc_id`` or have none, so texts are found by id and digest.
     """
-    row = F.struct("doc_id", F.sha2("text", 256).alias("digest"))
-    packed = packed_texts(docs.select(row.alias("doc_id"), "text"), capacities)
+    packed = packed_texts(docs.select("doc_id", F.sha2("text", 256).alias("digest"), "text"), tokenizer_file, capacities, ("doc_id", "digest"))
     pieces = packed.select("sequence_id", "capacity", "used", F.posexplode("pieces").alias("place", "piece"))
-    pieces = pieces.select("*", F.col("piece.doc_id.doc_id").alias("id"), F.col("piece.doc_id.digest").alias("digest"))
+    pieces = pieces.select("*", F.col("piece.doc_id").alias("id"), F.col("piece.digest").alias("digest"))
     texts = docs.where("text != ''").select(F.col("doc_id").alias("own_id"), F.sha2("text", 256).alias("own_digest"), "text").dropDuplicates(["own_id", "own_digest"])
     found = pieces.join(texts, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("digest") == F.col("own_digest")))
     start, length = F.col("piece.start"), F.col("piece.length")
     text = F.substring("text", (start + 1).cast("int"), length.cast("int"))
-    piece = F.struct("place", F.col("id").alias("doc_id"), start.alias("start"), length.alias("length"), text.alias("text"))
+    piece = F.struct("place", F.col("id").alias("doc_id"), start.alias("start"), length.alias("length"), F.col("piece.tokens").alias("tokens"), text.alias("text"))
     whole = found.select("sequence_id", "capacity", "used", piece.alias("piece")).groupBy("sequence_id", "capacity", "used").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
     return whole.withColumn("pieces", F.transform("pieces", lambda p: p.dropFields("place")))

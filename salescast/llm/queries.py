@@ -71,15 +71,19 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_ensemble.score_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
 
-def document_surrogates(spark: SparkSession, data_dir: str, key: str = "change-me") -> DataFrame:
-    """Every document with its personal data replaced; ``key`` keeps the replacements secret."""
+def document_surrogates(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Every document with its personal data replaced; ``key`` keeps the replacements secret.
+
+    Without one, SURROGATE_KEY from the environment or a random key is used.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return surrogates.with_surrogates(docs, key.encode(), count="n_replaced")
+    return surrogates.with_surrogates(docs, key or surrogates.surrogate_key(), count="n_replaced")
 
 
-def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2,048 to 16,384 characters."""
-    return packing.packed_texts(read_table(spark, data_dir, "documents"))
+def document_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 2,048 to 16,384 tokens."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return packing.packed_texts(read_table(spark, data_dir, "documents"), os.path.join(folder, "word_bpe_49k.json"))
 
 
 def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescast import workspace
+from salescast.llm.names import free_prefix
 from salescast.llm.words import Words, mix, slices, text_buffer
 
 MINIMISER_WORDS = 3
@@ -35,7 +36,6 @@ NO_ID = np.iinfo(np.int64).max
 
 _SLICE_BYTES = 8 << 20
 _ZSTD = pa.Codec("zstd", compression_level=1)
-_ID, _HASH, _REPEATS = "_passage_id", "_passage_text_hash", "_passage_repeats"
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -243,17 +243,18 @@ def repeated_ranges(docs: DataFrame, width: int = 13) -> DataFrame:
     return found.groupBy("id", "text_hash").agg(F.collect_list(F.struct("start", "stop")).alias("repeats"))
 
 
-def with_repeats(docs: DataFrame, width: int = 13) -> DataFrame:
-    """Add column ``repeats``: word ranges that an earlier document (by ``doc_id``) already holds.
+def with_repeats(docs: DataFrame, width: int = 13, name: str = "repeats") -> DataFrame:
+    """Add column ``name``: word ranges that an earlier document (by ``doc_id``) already holds.
 
     Missing texts have no words. A missing ``doc_id`` counts as the largest. Rows that share a
     ``doc_id`` do not count as earlier than each other. All other columns stay.
     """
-    keyed = docs.withColumns({_ID: F.coalesce("doc_id", F.lit(NO_ID)), _HASH: F.hash("text").cast("long")})
-    source = keyed.select(F.col(_ID).alias("id"), F.col(_HASH).alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
-    found = repeated_ranges(source, width).select(F.col("id").alias(_ID), F.col("text_hash").alias(_HASH), F.col("repeats").alias(_REPEATS))
-    joined = keyed.join(found, [_ID, _HASH], "left").drop(_ID, _HASH)
-    return joined.select(*[joined[c] for c in docs.columns if c != "repeats"], F.col(_REPEATS).alias("repeats"))
+    own_id, own_hash, ranges = (free_prefix(docs) + n for n in ("id", "hash", "ranges"))
+    keyed = docs.withColumns({own_id: F.coalesce("doc_id", F.lit(NO_ID)), own_hash: F.hash("text").cast("long")})
+    source = keyed.select(F.col(own_id).alias("id"), F.col(own_hash).alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
+    found = repeated_ranges(source, width).select(F.col("id").alias(own_id), F.col("text_hash").alias(own_hash), F.col("repeats").alias(ranges))
+    joined = keyed.join(found, [own_id, own_hash], "left")
+    return joined.select(*[c for c in docs.columns if c != name], F.col(ranges).alias(name))
 
 
 def _kept(n: int, repeats: list | None) -> np.ndarray:
@@ -283,8 +284,9 @@ def without_repeats(docs: DataFrame, width: int = 13) -> DataFrame:
                 out.append(text)
             yield pd.Series(out, dtype=object)
 
-    found = with_repeats(docs, width)
-    cleaned = F.when(F.col("repeats").isNull(), F.col("text")).otherwise(F.pandas_udf(cut, "string")("text", "repeats"))
+    repeats = free_prefix(docs) + "repeats"
+    found = with_repeats(docs, width, repeats)
+    cleaned = F.when(F.col(repeats).isNull(), F.col("text")).otherwise(F.pandas_udf(cut, "string")("text", repeats))
     return found.withColumn("text", cleaned).select(*docs.columns)
 
 

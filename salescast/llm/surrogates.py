@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import os
 import re
+import secrets
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -27,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescast import workspace
+from salescast.llm.names import free_prefix
 
 MALE, FEMALE, EITHER = "male", "female", "either"
 SURNAME = "surname"
@@ -283,7 +286,7 @@ def with_surrogates(docs: DataFrame, key: bytes, count: str | None = None) -> Da
     workspace.ship_package(spark)
     workspace.ensure_checkpoint_dir(spark)
     others = later_attempts(entities(docs), key).checkpoint()
-    columns, attempts = docs.columns, F.lit(None).cast("map<string,int>")
+    columns, attempts, changes = docs.columns, F.lit(None).cast("map<string,int>"), free_prefix(docs) + "changes"
     if not others.isEmpty():
         docs, attempts = _with_attempts(docs, others)
 
@@ -302,9 +305,9 @@ def with_surrogates(docs: DataFrame, key: bytes, count: str | None = None) -> Da
             counts.append(n)
         return pd.DataFrame({"text": pd.Series(out, dtype=object), "n": pd.Series(counts, dtype="int64")})
 
-    changed = docs.withColumn("_changed", F.pandas_udf(replace, "text string, n long")("text", attempts))
-    kept = [F.col("_changed.text").alias(c) if c == "text" else F.col(c) for c in columns if c != count]
-    return changed.select(*kept, *([F.col("_changed.n").alias(count)] if count else []))
+    changed = docs.withColumn(changes, F.pandas_udf(replace, "text string, n long")("text", attempts))
+    kept = [F.col(changes)["text"].alias(c) if c == "text" else F.col(c) for c in columns if c != count]
+    return changed.select(*kept, *([F.col(changes)["n"].alias(count)] if count else []))
 
 
 def _with_attempts(docs: DataFrame, others: DataFrame) -> tuple[DataFrame, Column]:
@@ -316,7 +319,15 @@ def _with_attempts(docs: DataFrame, others: DataFrame) -> tuple[DataFrame, Colum
             h, kind, value = zip(*rows, strict=True) if rows else ((), (), ())
             yield pa.record_batch({"h": pa.array(h, pa.string()), "kind": pa.array(kind, pa.string()), "value": pa.array(value, pa.string())})
 
-    digest = F.sha2("text", 256)
+    digest, own, attempts = F.sha2("text", 256), *(free_prefix(docs) + n for n in ("digest", "attempts"))
     held = docs.select(digest.alias("h"), "text").mapInArrow(find, "h string, kind string, value string").distinct()
-    per_text = held.join(others, ["kind", "value"]).groupBy(F.col("h").alias("_text")).agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws(" ", "kind", "value"), "attempt"))).alias("_attempts"))
-    return docs.withColumn("_text", digest).join(per_text, "_text", "left"), F.col("_attempts")
+    per_text = held.join(others, ["kind", "value"]).groupBy(F.col("h").alias(own)).agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws(" ", "kind", "value"), "attempt"))).alias(attempts))
+    return docs.withColumn(own, digest).join(per_text, own, "left"), F.col(attempts)
+
+
+def surrogate_key(name: str = "SURROGATE_KEY") -> bytes:
+    """The secret key from an environment variable, or a random one.
+
+    With a random key surrogates agree within a run, but not with those of another run.
+    """
+    return os.environ[name].encode() if os.environ.get(name) else secrets.token_bytes(32)

@@ -15,7 +15,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast import workspace
@@ -154,22 +155,27 @@ class TokenCounter:
 
 
 @functools.cache
-def _counter(vocabulary: str) -> TokenCounter:
+def token_counter(vocabulary: str) -> TokenCounter:
+    """One counter, with its cache, for all batches of a Python worker."""
     return TokenCounter(vocabulary)
 
 
+def shared_vocabulary(spark: SparkSession, tokenizer_file: str) -> Broadcast[str]:
+    """The vocabulary file, read once, here, and sent to the executors."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        return spark.sparkContext.broadcast(f.read())
+
+
 def with_token_counts(docs: DataFrame, tokenizer_file: str, text: str = "text", name: str = "n_tokens") -> DataFrame:
     """Add the number of tokens of each whole text as column ``name``.
 
-    The vocabulary file is read once, here, and sent to the executors. Missing and empty
-    texts have no tokens. Special tokens spelled out inside a text count as one each.
+    Missing and empty texts have no tokens. Special tokens spelled out inside a text count as one each.
     """
     workspace.ship_package(docs.sparkSession)
-    with open(tokenizer_file, encoding="utf-8") as f:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
+    vocabulary = shared_vocabulary(docs.sparkSession, tokenizer_file)
 
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = _counter(vocabulary.value)
+        counter = token_counter(vocabulary.value)
         for texts in batches:
             yield pd.Series(counter.count(texts.tolist()), dtype="int64")
 
