@@ -38,13 +38,16 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Personal data gives way to surrogates, keyed by the environment variable SURROGATE_KEY."""
-    return _measured(surrogates.with_surrogates(docs, os.environ.get("SURROGATE_KEY", "change-me").encode()))
+    """Personal data gives way to surrogates, keyed by SURROGATE_KEY or a random key for this run."""
+    return _measured(surrogates.with_surrogates(docs, surrogates.surrogate_key()))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents are packed into training sequences, which hold the texts of their pieces."""
-    return packing.training_sequences(docs)
+    """Documents are packed into training sequences by tokens; these hold the texts of their pieces.
+
+    TOKENIZER_DIR names the folder with the vocabulary file.
+    """
+    return packing.training_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [
