@@ -119,14 +119,15 @@ def packed_sequences(docs: DataFrame, length: str, capacities: tuple[int, ...] =
     return grouped.groupBy("part").applyInArrow(fill, kind)
 
 
-def cut_text(text: str, most: int, counter: TokenCounter) -> list[tuple[int, int, int]]:
-    """Consecutive pieces of a text with ``most`` tokens at most: start, length (characters), tokens.
+def cut_text(text: str, total: int, most: int, counter: TokenCounter) -> list[tuple[int, int, int]]:
+    """Consecutive pieces of a text of ``total`` tokens, each with ``most`` at most.
+
+    A piece is (start, length, tokens), with start and length in characters.
 
     Pieces end behind white space, where no token continues. Only a word that is too long by
     itself is cut inside, into pieces so short that they fit whatever they hold; of these some may
     be white space without a token.
     """
-    total = counter.count([text])[0]
     if total <= most:
         return [(0, len(text), total)] if total else []
     ends = [m.end() for m in _WORD.finditer(text)]
@@ -162,7 +163,8 @@ def packed_texts(docs: DataFrame, tokenizer_file: str, capacities: tuple[int, ..
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = token_counter(vocabulary.value)
         for texts in batches:
-            yield pd.Series([cut_text(t or "", most, counter) for t in texts], dtype=object)
+            counts = counter.count(texts.tolist())
+            yield pd.Series([cut_text(t or "", n, most, counter) for t, n in zip(texts, counts, strict=True)], dtype=object)
 
     pieces = F.pandas_udf(cut, "array<struct<start: long, length: long, tokens: long>>")("text")
     pieces, names = docs.select(*keys, F.inline(pieces)), (*keys, "start", "length")
