@@ -26,7 +26,8 @@ CAPACITIES = (2048, 4096, 8192, 16384)
 GROUP_ROWS = 20_000
 #: A character has eight bytes at most when it is normalised, and a token one byte at least.
 _TOKENS_PER_CHARACTER = 8
-_WORD = regex.compile(r"\S+\s*|^\s+")
+#: Long texts are measured a few words at a time, one word for each so many tokens of room.
+_ROOM_PER_WORD = 1024
 OVERHEAD, ATTENTION = 64, 1 / 65536
 
 
@@ -124,13 +125,14 @@ def cut_text(text: str, total: int, most: int, counter: TokenCounter) -> list[tu
 
     A piece is (start, length, tokens), with start and length in characters.
 
-    Pieces end behind white space, where no token continues. Only a word that is too long by
-    itself is cut inside, into pieces so short that they fit whatever they hold; of these some may
-    be white space without a token.
+    Pieces end behind white space, where no token continues. Only words that are too long by
+    themselves are cut inside, into pieces so short that they fit whatever they hold; of these some
+    may be white space without a token.
     """
     if total <= most:
         return [(0, len(text), total)] if total else []
-    ends = [m.end() for m in _WORD.finditer(text)]
+    words = regex.compile(rf"(?:\S++\s*+){{1,{max(1, most // _ROOM_PER_WORD)}}}|^\s+")
+    ends = [m.end() for m in words.finditer(text)]
     ends[-1] = len(text)
     begins = [0, *ends[:-1]]
     pieces: list[tuple[int, int, int]] = []
