@@ -28,7 +28,7 @@ FROM b
 """
 
 
-def _current_deal_model(spark: SparkSession, data_dir: str, root: str | None) -> PipelineModel:
+def current_deal_model(spark: SparkSession, data_dir: str, root: str | None) -> PipelineModel:
     store = model_store(spark, data_dir, root)
     path = store.latest("deal_model")
     if path is None:
@@ -55,7 +55,7 @@ def deal_batch_scoring(spark: SparkSession, data_dir: str, root: str | None = No
     quarantine = os.path.join(workspace.run_folder(spark, "deal_batch_scoring", store_root(spark, data_dir, root)),
                               "invalid_requests")
     leads.invalid_requests(validated).write.parquet(quarantine)
-    model = _current_deal_model(spark, data_dir, root)
+    model = current_deal_model(spark, data_dir, root)
     return models.score_leads(model, leads.valid_leads(validated))
 
 

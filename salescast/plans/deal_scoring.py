@@ -48,13 +48,13 @@ SELECT prediction_id, lead_id, model_version,
 FROM prediction_log
 """
 
-_SCORED_OUTCOMES_SQL = """
+SCORED_OUTCOMES_SQL = """
 WITH o AS (SELECT lead_id, min(class) AS outcome FROM deals GROUP BY lead_id HAVING min(class) = max(class))
 SELECT p.model_version, p.probability, o.outcome FROM prediction_log p JOIN o USING (lead_id)
 """
 
 DEAL_PREDICTION_METRICS_SQL = f"""
-WITH s AS ({_SCORED_OUTCOMES_SQL}),
+WITH s AS ({SCORED_OUTCOMES_SQL}),
 a AS (SELECT model_version, count(*) AS predictions,
              avg(CASE WHEN (probability >= 0.5) = (outcome = 1) THEN 1.0 ELSE 0.0 END) AS accuracy FROM s GROUP BY 1),
 u AS (SELECT p.model_version,
@@ -66,7 +66,7 @@ FROM a LEFT JOIN u USING (model_version)
 """
 
 DEAL_PREDICTION_WEIGHTED_METRICS_SQL = f"""
-WITH s AS ({_SCORED_OUTCOMES_SQL}),
+WITH s AS ({SCORED_OUTCOMES_SQL}),
 c AS (SELECT model_version, count(*) AS n,
              sum(CASE WHEN outcome = 1 AND probability >= 0.5 THEN 1 ELSE 0 END) AS tp,
              sum(CASE WHEN outcome = 0 AND probability >= 0.5 THEN 1 ELSE 0 END) AS fp,
