@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from salescast import workspace
 from salescast.llm.components import connected_components
+from salescast.llm.frequent_keys import join_by_frequent_key
 from salescast.llm.names import free_prefix
 from salescast.llm.words import Words, mix, slices, text_buffer
 
@@ -229,10 +230,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     apart = close.select("cluster", "node", "sketch").join(connected_components(links), "node", "left")
     apart = apart.withColumn("component", F.coalesce("component", "node")).join(sets, "node")
     labels = connected_components(links.union(_links_between(apart, flips, percent)))
-    out = signed.select("id", "text_hash", "n_shingles", "node").join(labels, "node", "left")
-    out = out.withColumn("component", F.coalesce("component", "node"))
-    smallest = out.where("component is not null").groupBy("component").agg(F.min("id").alias("first_id"))
-    return out.join(smallest, "component", "left").select("id", "text_hash", "n_shingles", "node", F.coalesce("first_id", "id").alias("component_id"))
+    # Groups are named among the distinct sets; the documents, of which many may share one set, come last.
+    own = nodes.select("node", "id")
+    linked = labels.join(own, "node").checkpoint()
+    smallest = linked.groupBy("component").agg(F.min("id").alias("first_id"))
+    linked = join_by_frequent_key(linked, smallest, "component", "first_id", spread_by="node").select("node", "first_id")
+    named = own.join(linked, "node", "left").select("node", F.coalesce("first_id", "id").alias("component_id"))
+    rows = signed.select("id", "text_hash", "n_shingles", "node")
+    out = join_by_frequent_key(rows, named, "node", "component_id", spread_by="id")
+    return out.withColumn("component_id", F.coalesce("component_id", "id"))
 
 
 def near_duplicate_report(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -258,7 +264,7 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
     keys = [free_prefix(docs) + name for name in ("id", "text")]
     keyed = docs.withColumns(dict(zip(keys, (F.coalesce("doc_id", F.lit(NO_ID)), F.xxhash64("text")), strict=True)))
     groups = near_duplicate_groups(docs, shingle_words, percent).where("node is not null")
-    rows = groups.select("component_id", F.struct("id", "text_hash").alias("row")).distinct()
+    rows = groups.select("component_id", F.struct("id", "text_hash").alias("row")).distinct().checkpoint()
     first = rows.groupBy("component_id").agg(F.min("row").alias("first"))
-    gone = rows.join(first, "component_id").where("row != first").select(F.col("row.id").alias(keys[0]), F.col("row.text_hash").alias(keys[1]))
+    gone = join_by_frequent_key(rows, first, "component_id", "first", spread_by="row").where("row != first").select(F.col("row.id").alias(keys[0]), F.col("row.text_hash").alias(keys[1]))
     return keyed.join(gone, keys, "left_anti").dropDuplicates(keys).select(*docs.columns)
