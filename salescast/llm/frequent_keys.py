@@ -22,7 +22,8 @@ def join_by_frequent_key(rows: DataFrame, table: DataFrame, key: str, value: str
     often = frequent.join(table.select(key, F.col(value).alias("_often")), key, "left").withColumn("_known", F.lit(True))
     placed = rows.join(F.broadcast(often), key, "left")
     apart = F.col("_known").isNotNull() | F.col(key).isNull()
-    placed = placed.withColumn("_part", F.when(apart, 1 + F.pmod(F.xxhash64(spread_by), F.lit(10_000))).otherwise(0))
-    rest = table.select(key, value, F.lit(0).cast("bigint").alias("_part"))
+    placed = placed.withColumn("_part", F.when(apart, F.xxhash64(spread_by)).otherwise(F.xxhash64(key)))
+    # A constant here would be folded into a filter, and the join left with the key alone.
+    rest = table.select(key, value, F.xxhash64(key).alias("_part"))
     joined = placed.join(rest, [key, "_part"], "left")
     return joined.select(*rows.columns, F.coalesce("_often", value).alias(value))
