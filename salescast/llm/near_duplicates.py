@@ -30,6 +30,8 @@ BAND_ROWS = 5
 MISS = 1e-6
 SKETCH_WORDS = 4  # of 64 bits
 BLOCK = 1024
+#: Sets compared with one copy of a set that many others meet.
+PARTNERS = 1000
 _SLICE_BYTES = 1 << 20
 NO_ID = np.iinfo(np.int64).max
 
@@ -141,9 +143,18 @@ def _flips(a: str, b: str) -> Column:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) whose full sets reach the threshold."""
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-    both = both.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
+    """Pairs (``a``, ``b``) whose full sets reach the threshold.
+
+    Many members of a group meet the same ``b``. Its set is copied once for every thousand of
+    them, so that they are compared in as many tasks.
+    """
+    copies = pairs.groupBy("b").agg(F.ceil(F.count("*") / PARTNERS).alias("copies"))
+    pairs = join_by_frequent_key(pairs, copies, "b", "copies", spread_by="a")
+    pairs = pairs.withColumn("copy", F.pmod(F.xxhash64("a"), "copies"))
+    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
+    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")).join(copies, "b")
+    right = right.select("b", "y", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("copies") - 1)).alias("copy"))
+    both = pairs.join(left, "a").join(right, ["b", "copy"])
     common = F.size(F.array_intersect("x", "y"))
     return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
@@ -222,10 +233,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     close = clusters.join(nodes, "node").checkpoint()
     sets = _shingles_of(docs, close, shingle_words).checkpoint()
 
-    first = together.groupBy("a").agg(F.min("b").alias("b"))
-    for side, name in (("a", "x"), ("b", "y")):
-        first = first.join(close.select(F.col("node").alias(side), F.col("sketch").alias(name)), side)
-    links = _confirmed(first.where(_flips("x", "y") <= flips).select("a", "b"), sets, percent).checkpoint()
+    first = together.groupBy("a").agg(F.min("b").alias("b")).checkpoint()
+    sketches = lambda node, sketch: close.select(F.col("node").alias(node), F.col("sketch").alias(sketch))
+    first = join_by_frequent_key(first, sketches("b", "y"), "b", "y", spread_by="a").join(sketches("a", "x"), "a")
+    links = _confirmed(first.where(_flips("x", "y") <= flips).select("a", "b").checkpoint(), sets, percent).checkpoint()
 
     apart = close.select("cluster", "node", "sketch").join(connected_components(links), "node", "left")
     apart = apart.withColumn("component", F.coalesce("component", "node")).join(sets, "node")
