@@ -13,7 +13,7 @@ from salescast.operators import orders as oops
 from salescast.operators.cell_boosting import BoostingSettings
 from salescast.plans import deal_jobs, text_jobs
 from salescast.streaming import jobs
-from salescast.streaming.order_uploads import UploadState, apply_upload
+from salescast.streaming.order_uploads import UploadState, apply_upload, apply_uploads
 from tests.compare import assert_same
 
 FAST_DEMAND = BoostingSettings(trees=5, depth=3, rate=0.1)
@@ -39,6 +39,16 @@ def test_order_upload_ingest_and_replay(spark, odd_dir, duck_odd, root):
     assert_same(jobs.order_upload_ingest(spark, odd_dir, root=root), duck_odd, jobs.ORDER_UPLOAD_INGEST_SQL)
 
 
+def test_uploads_are_merged_into_few_files(spark, sf_dir, root):
+    """All uploads are merged at once, with one file for each month and upload that adds orders."""
+    state = UploadState(spark, f"{root}/orders")
+    raw = spark.read.parquet(f"{sf_dir}/order_lines.parquet").repartition(8)
+    assert len(apply_uploads(state, raw)) == raw.select("batch_id").distinct().count()
+    written = state.read_history()
+    assert len(written.inputFiles()) == written.select("order_month", "batch_id").distinct().count()
+    assert apply_uploads(state, raw) == []
+
+
 def test_order_arrival_stream(spark, sf_dir, duck, root):
     ledger = jobs.order_arrival_stream(spark, sf_dir, root=root, settings=FAST_DEMAND)
     assert_same(ledger, duck, jobs.ORDER_ARRIVAL_STREAM_SQL)
