@@ -31,6 +31,21 @@ TREES_PER_LINEAGE = 50
 #: As usual for boosted trees: added to the curvature of a leaf, and its least curvature.
 _SHRINKAGE = 1.0
 _MIN_CURVATURE = 1.0
+#: So many combined bins of several groups are counted at once, at most.
+_COMBINED_BINS = 1 << 11
+
+
+def _together(sizes: list[int]) -> list[list[int]]:
+    """Groups of columns that are counted at once; those of size 0 are left out."""
+    found: list[tuple[int, list[int]]] = []
+    for g in sorted((g for g, size in enumerate(sizes) if size), key=lambda g: -sizes[g]):
+        for i, (bins, groups) in enumerate(found):
+            if bins * sizes[g] <= _COMBINED_BINS:
+                found[i] = bins * sizes[g], [*groups, g]
+                break
+        else:
+            found.append((sizes[g], [g]))
+    return [groups for _, groups in found]
 
 
 @dataclass(frozen=True)
@@ -70,6 +85,7 @@ class Block:
 
     def __init__(self, number: int, codes: np.ndarray, labels: np.ndarray, scores: np.ndarray):
         self.number, self.codes, self.labels, self.scores = number, codes, labels, scores
+        self.combined: tuple[list[int], list[tuple[list[int], np.ndarray]]] = [], []
 
     def __reduce__(self):
         return Block, (self.number, self.codes, self.labels, self.scores)
@@ -83,10 +99,23 @@ class Block:
         self.place = np.zeros(len(chance), np.int64)
 
     def descend(self, level: Level) -> None:
-        code = self.codes[level.group[self.place], np.arange(len(self.place))]
-        right = (code > level.low[self.place]) & (code <= level.high[self.place])
+        rows = len(self.place)
+        code = self.codes.ravel().take((level.group * rows).take(self.place) + np.arange(rows))
+        right = (code > level.low.take(self.place)) & (code <= level.high.take(self.place))
         self.place = 2 * self.place + right
 
+    def combine(self, sizes: list[int]) -> list[tuple[list[int], np.ndarray]]:
+        """The groups that are counted at once, with their combined bins; kept for the next level."""
+        if self.combined[0] != sizes:
+            found = []
+            for groups in _together(sizes):
+                bins = self.codes[groups[0]].astype(np.int64)
+                for g in groups[1:]:
+                    bins = bins * sizes[g] + self.codes[g]
+                found.append((groups, bins))
+            self.combined = sizes, found
+        return self.combined[1]
+
     def sums(self, asked: np.ndarray, sizes: list[int]) -> np.ndarray:
         """Gradients and curvatures of the ``asked`` places by bin; groups of size 0 are left out."""
         rank = np.full(self.place.max(initial=0) + asked.max() + 1, -1)
@@ -94,12 +123,15 @@ class Block:
         node = rank[self.place]
         rows = slice(None) if (node >= 0).all() else np.flatnonzero(node >= 0)
         node, weights = node[rows], [w[rows].astype(float) for w in (self.gradient, self.curvature)]
-        found = []
-        for codes, size in zip(self.codes, sizes, strict=True):
-            if size:
-                at = node * size + codes[rows]
-                found.append(np.stack([np.bincount(at, w, len(asked) * size).reshape(len(asked), size) for w in weights]))
-        return np.concatenate(found, axis=2)
+        # Rows are counted once for several groups; the sums of each follow from the combined bins.
+        found: dict[int, np.ndarray] = {}
+        for groups, bins in self.combine(sizes):
+            at = bins[rows] if len(asked) == 1 else node * math.prod(sizes[g] for g in groups) + bins[rows]
+            shape = (2, len(asked), *[sizes[g] for g in groups])
+            sums = np.stack([np.bincount(at, w, math.prod(shape[1:])) for w in weights]).reshape(shape)
+            for axis, g in enumerate(groups, 2):
+                found[g] = sums.sum(axis=tuple(a for a in range(2, len(shape)) if a != axis))
+        return np.concatenate([found[g] for g in sorted(found)], axis=2)
 
     def add(self, trees: list[Tree]) -> Block:
         scores = self.scores.copy()
@@ -121,7 +153,9 @@ class OneBlock:
         if levels:
             self.block.descend(levels[-1])
         else:
-            self.block = self.block.add(trees[-1:])
+            if trees:  # all but the last level were descended while it grew
+                self.block.descend(trees[-1].levels[-1])
+                self.block.scores = self.block.scores + trees[-1].steps[self.block.place].astype(np.float32)
             self.block.begin(len(trees), self.settings)
         return self.block.sums(asked, sizes)
 
@@ -175,32 +209,43 @@ def _splits(sums: np.ndarray, columns: Columns, sizes: list[int], drawn: np.ndar
     """The best split of each node, and the sums of both sides (2, nodes, 2)."""
     score = lambda s: s[0] ** 2 / (s[1] + _SHRINKAGE)
     nodes = sums.shape[1]
-    best = np.zeros(nodes)
-    level = Level(np.zeros(nodes, int), np.full(nodes, 1 << 30), np.full(nodes, 1 << 30), np.full(nodes, -1), np.zeros(nodes))
     total = sums[:, :, : next(s for s in sizes if s)].sum(axis=2)
     sides = np.stack([total, np.zeros_like(total)], axis=2)
-    start = column = 0
-    for g, (names, cuts, size) in enumerate(zip(columns.groups, columns.cuts, sizes, strict=True)):
-        if size > 1:
-            own = sums[:, :, start : start + size]
-            # To the right go the bins above a cut, or the one bin of a 0/1 column.
-            right = own[:, :, 1:] if cuts is None else total[:, :, None] - np.cumsum(own, axis=2)[:, :, :-1]
-            left = total[:, :, None] - right
-            fits = np.minimum(left[1], right[1]) >= _MIN_CURVATURE
-            if cuts is None:
-                fits &= drawn[column : column + len(names)]
-            gain = np.where(fits, score(left) + score(right) - score(total)[:, None], 0)
-            at = np.argmax(gain, axis=1)
-            better = np.flatnonzero(gain[np.arange(nodes), at] > best + 1e-9)
-            at = at[better]
-            best[better] = gain[better, at]
-            level.group[better], level.low[better] = g, at
-            level.high[better] = 1 << 30 if cuts is not None else at + 1
-            level.column[better] = column if cuts is not None else column + at
-            level.threshold[better] = 0.5 if cuts is None else cuts[at]
-            sides[:, better, 0], sides[:, better, 1] = left[:, better, at], right[:, better, at]
-        start += size
-        column += len(names)
+    level = Level(np.zeros(nodes, int), np.full(nodes, 1 << 30), np.full(nodes, 1 << 30), np.full(nodes, -1), np.zeros(nodes))
+    used = [g for g, size in enumerate(sizes) if size > 1]
+    if not used:
+        return level, sides
+    # All groups side by side, filled up with empty bins that no split may use.
+    first_column = np.cumsum([0, *map(len, columns.groups)])
+    start = np.cumsum([0, *sizes])
+    own = np.zeros((2, nodes, len(used), max(sizes)))
+    allowed = np.zeros((len(used), max(sizes) - 1), bool)
+    single = np.array([columns.cuts[g] is None for g in used])
+    for i, g in enumerate(used):
+        own[:, :, i, : sizes[g]] = sums[:, :, start[g] : start[g + 1]]
+        allowed[i, : sizes[g] - 1] = drawn[first_column[g] : first_column[g + 1]] if single[i] else True
+    # To the right go the bins above a cut, or the one bin of a 0/1 column.
+    every = total[:, :, None, None]
+    right = every - np.cumsum(own, axis=3)[..., :-1]
+    right[:, :, single] = own[:, :, single, 1:]
+    left = every - right
+    fits = (np.minimum(left[1], right[1]) >= _MIN_CURVATURE) & allowed
+    gain = np.where(fits, score(left) + score(right) - score(every), 0)
+    cut = np.argmax(gain, axis=2)
+    gains = np.take_along_axis(gain, cut[:, :, None], axis=2)[:, :, 0]
+    best, chosen = np.zeros(nodes), np.full(nodes, -1)
+    for i in range(len(used)):
+        better = gains[:, i] > best + 1e-9
+        best[better], chosen[better] = gains[better, i], i
+    for node in np.flatnonzero(chosen >= 0):
+        i = chosen[node]
+        g, at = used[i], cut[node, i]
+        level.group[node], level.low[node] = g, at
+        if single[i]:
+            level.high[node], level.column[node], level.threshold[node] = at + 1, first_column[g] + at, 0.5
+        else:
+            level.column[node], level.threshold[node] = first_column[g], columns.cuts[g][at]
+        sides[:, node, 0], sides[:, node, 1] = left[:, node, i, at], right[:, node, i, at]
     return level, sides
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from salescast.operators import tree_boosting
@@ -31,3 +32,22 @@ def test_one_class(spark):
     rows = spark.range(50).select(F.col("id").alias("a"), F.lit(1).alias("b"), F.lit(0).alias("red"), F.lit(0).alias("blue"), F.lit(1).alias("y"))
     nodes = tree_boosting.fit_boosted_trees(rows, GROUPS, "y", tree_boosting.BoostingSettings(trees=2, depth=3, rate=0.3))
     assert rows.select(forest_probability(nodes, ["a", "b", "red", "blue"]).alias("odds")).where("odds < 5").isEmpty()
+
+
+def test_groups_counted_at_once_give_the_sums_of_each():
+    draw = np.random.default_rng(5)
+    sizes = [64, 3, 26, 0, 4, 11, 8]
+    codes = np.array([draw.integers(0, max(size, 1), 4_000) for size in sizes], np.uint8)
+    block = tree_boosting.Block(0, codes, draw.integers(0, 2, 4_000).astype(np.float32), np.zeros(4_000, np.float32))
+    block.begin(0, tree_boosting.BoostingSettings(trees=1, depth=2, rate=0.1))
+    block.place = draw.integers(0, 4, 4_000)
+    asked = np.array([1, 2])
+    assert len(block.combine(sizes)) <= 3
+    sums = block.sums(asked, sizes)
+    start = 0
+    for own, size in zip(codes, sizes, strict=True):
+        for i, place in enumerate(asked):
+            for b in range(size):
+                rows = (own == b) & (block.place == place)
+                assert sums[:, i, start + b].tolist() == [block.gradient[rows].sum(dtype=float), block.curvature[rows].sum(dtype=float)]
+        start += size
