@@ -2,7 +2,7 @@
 
 Bodies are parsed once into Spark's VARIANT type; each field's JSON type is read with
 ``schema_of_variant`` so a number in a text field, a fraction in a whole-number field or
-an unreadable string fails exactly as declared. Everything is a compiled expression.
+an unreadable string fails exactly as declared.
 """
 
 from __future__ import annotations
@@ -45,55 +45,43 @@ LEAD_FIELDS: list[tuple[str, str]] = [
 _NUMBER_TYPE = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
-def _field(v: Column, name: str) -> tuple[Column, Column]:
-    sub = F.try_variant_get(v, f"$.{name}", "variant")
-    return sub, F.schema_of_variant(sub)
-
-
-def _checked(v: Column, name: str, kind: str) -> tuple[Column, Column]:
-    """(ok, typed value) for one declared field."""
-    sub, t = _field(v, name)
-    present = sub.isNotNull() & (t != "VOID")
-    is_number = t.rlike(_NUMBER_TYPE)
-    is_string = t == "STRING"
-    text = F.try_variant_get(v, f"$.{name}", "string")
-    if kind == "string":
-        return present & is_string, F.when(is_string, text)
-    num = F.try_variant_get(v, f"$.{name}", "double")
-    if kind == "double":
-        trimmed = F.trim(text)
-        ok_text = is_string & trimmed.rlike(plain_decimal_text())
-        value = F.when(is_number, num).when(ok_text, trimmed.try_cast("double"))
-        return present & (is_number | ok_text) & value.isNotNull(), value
-    whole = is_number & (num == F.floor(num))
-    ok_text = is_string & text.rlike(plain_integer_text())
-    value = F.when(whole, num.try_cast("bigint")).when(ok_text, text.try_cast("bigint"))
-    return present & (whole | ok_text) & value.isNotNull(), value
+def _read(field: Column) -> Column:
+    """A declared field with its text or its number, whichever the document has."""
+    found, kind = field["found"], F.schema_of_variant(field["found"])
+    text = F.when(kind == "STRING", F.try_variant_get(found, "$", "string"))
+    number = F.when(kind.rlike(_NUMBER_TYPE), F.try_variant_get(found, "$", "double"))
+    return F.struct(field["name"].alias("name"), field["kind"].alias("kind"), text.alias("text"), number.alias("number"))
+
+
+def _typed(field: Column) -> Column:
+    """The value of a field that was read, in the column of its declared type; null where it does not fit."""
+    text, number = field["text"], field["number"]
+    decimal = F.when(number.isNotNull(), number).when(F.trim(text).rlike(plain_decimal_text()), F.trim(text).try_cast("double"))
+    whole = F.when(number == F.floor(number), number.try_cast("bigint")).when(text.rlike(plain_integer_text()), text.try_cast("bigint"))
+    values = {"string": text, "double": decimal, "bigint": whole}
+    return F.struct(field["name"].alias("name"), *[F.when(field["kind"] == kind, value).alias(kind) for kind, value in values.items()])
 
 
 def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     """One row per request: ``lead_id``, ``valid``, ``errors`` and the typed ``lead`` struct.
 
     A body that is not a JSON object gives ``errors = ['body']``. Otherwise ``errors``
-    lists the failing declared fields in order; extra keys are ignored.
+    lists the failing declared fields in order; extra keys are ignored. One expression
+    reads all fields in turn, so the query stays small however many there are.
     """
-    v = parse_json(F.col(body))
-    is_object = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
-    oks, values = [], []
-    for name, kind in LEAD_FIELDS:
-        ok, value = _checked(F.col("_v"), name, kind)
-        oks.append(F.when(~ok, F.lit(name)))
-        values.append(value.alias(name))
-    field_errors = F.filter(F.array(*oks), lambda x: x.isNotNull())
-    lead_id_sub, lead_id_t = _field(F.col("_v"), "lead_id")
-    parsed = pin(requests, _v=v).withColumn("_obj", is_object)
-    return parsed.select(
+    found = lambda name: F.element_at("_fields", name).alias("found")
+    declared = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(kind).alias("kind"), found(name)) for name, kind in LEAD_FIELDS])
+    parsed = pin(requests, _v=parse_json(F.col(body)))
+    is_object = F.schema_of_variant("_v").startswith("OBJECT")
+    parsed = pin(parsed, _fields=F.when(is_object, F.try_variant_get("_v", "$", "map<string,variant>")))
+    typed = pin(parsed, _typed=F.transform(F.transform(declared, _read), _typed))
+    failing = F.filter("_typed", lambda f: f["string"].isNull() & f["double"].isNull() & f["bigint"].isNull())
+    value = {name: F.get("_typed", F.lit(i))[kind].alias(name) for i, (name, kind) in enumerate(LEAD_FIELDS)}
+    return typed.select(
         *[c for c in requests.columns if c != body],
-        F.when(F.col("_obj") & (lead_id_t == "STRING"), F.try_variant_get("_v", "$.lead_id", "string")).alias(
-            "lead_id"
-        ),
-        F.when(F.col("_obj"), field_errors).otherwise(F.array(F.lit("body"))).alias("errors"),
-        F.struct(*values).alias("lead"),
+        value["lead_id"],
+        F.when(F.col("_fields").isNull(), F.array(F.lit("body"))).otherwise(failing["name"]).alias("errors"),
+        F.struct(*value.values()).alias("lead"),
     ).withColumn("valid", F.size("errors") == 0)
 
 

@@ -6,6 +6,7 @@ import json
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from salescast.operators import leads
 from salescast.plans import deal_scoring as q
@@ -90,3 +91,9 @@ def test_auc_matches_pairwise_count_across_partitions(spark):
         neg = [p for gg, p, y in rows if gg == g and y == 0]
         wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
         assert got[g] == pytest.approx(wins / (len(pos) * len(neg)))
+
+
+def test_request_validation_stays_a_small_query(spark, capsys):
+    requests = spark.createDataFrame([(1, "{}")], "request_id long, body string").withColumn("received_at", F.current_timestamp())
+    leads.valid_leads(leads.validate_requests(requests)).explain(True)
+    assert capsys.readouterr().out.count("variant_get(") < 100
