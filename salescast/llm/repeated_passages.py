@@ -35,7 +35,7 @@ BUCKET_BYTES = 24 << 20
 NO_ID = np.iinfo(np.int64).max
 
 _SLICE_BYTES = 8 << 20
-_ZSTD = pa.Codec("zstd", compression_level=1)
+_ZSTD = pa.Codec("zstd", compression_level=3)
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -121,15 +121,20 @@ def strings(words: Words, first: np.ndarray, stop: np.ndarray) -> pa.Array:
 
 
 def _pack(*columns: np.ndarray, text: np.ndarray) -> bytes:
-    """64-bit columns of one length and text bytes, compressed, after their sizes."""
-    raw = b"".join([*(c.astype(np.int64).tobytes() for c in columns), text.tobytes()])
+    """64-bit columns of one length and text bytes, compressed, after their sizes.
+
+    Bytes of one significance stand together, so the many leading zeros take no room.
+    """
+    numbers = np.stack(columns).astype(np.int64)
+    raw = numbers.view(np.uint8).reshape(-1, 8).T.tobytes() + text.tobytes()
     return np.array([len(raw), len(columns[0])], np.int64).tobytes() + _ZSTD.compress(raw, asbytes=True)
 
 
 def _unpack(payload: bytes, columns: int) -> tuple[np.ndarray, np.ndarray]:
     size, n = np.frombuffer(payload[:16], np.int64)
     raw = np.frombuffer(_ZSTD.decompress(payload[16:], int(size)), np.uint8)
-    return raw[: 8 * n * columns].view(np.int64).reshape(columns, n), raw[8 * n * columns :]
+    numbers = np.ascontiguousarray(raw[: 8 * n * columns].reshape(8, -1).T).view(np.int64)
+    return numbers.reshape(columns, n), raw[8 * n * columns :]
 
 
 def _ranges(windows: Windows, which: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
