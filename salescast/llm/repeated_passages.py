@@ -126,6 +126,7 @@ def _pack(*columns: np.ndarray, text: np.ndarray) -> bytes:
     Bytes of one significance stand together, so the many leading zeros take no room.
     """
     numbers = np.stack(columns).astype(np.int64)
+    numbers = (numbers << 1) ^ (numbers >> 63)  # the sign goes last, so negative numbers have leading zeros too
     raw = numbers.view(np.uint8).reshape(-1, 8).T.tobytes() + text.tobytes()
     return np.array([len(raw), len(columns[0])], np.int64).tobytes() + _ZSTD.compress(raw, asbytes=True)
 
@@ -134,6 +135,7 @@ def _unpack(payload: bytes, columns: int) -> tuple[np.ndarray, np.ndarray]:
     size, n = np.frombuffer(payload[:16], np.int64)
     raw = np.frombuffer(_ZSTD.decompress(payload[16:], int(size)), np.uint8)
     numbers = np.ascontiguousarray(raw[: 8 * n * columns].reshape(8, -1).T).view(np.int64)
+    numbers = (numbers.view(np.uint64) >> np.uint64(1)).view(np.int64) ^ -(numbers & 1)
     return numbers.reshape(columns, n), raw[8 * n * columns :]
 
 
