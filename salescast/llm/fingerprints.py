@@ -74,7 +74,8 @@ def _near_pairs(queries: DataFrame, table: DataFrame, radius: int) -> DataFrame:
     groups = [t.select("f0", "f1").distinct().select("f0", "f1", F.explode(tables).alias("key")) for t in (queries, table)]
     a, b = (g.select("key", *[F.col(f"f{s}").alias(f"{n}{s}") for s in _HALVES]) for g, n in zip(groups, "ab", strict=True))
     own, other = ([F.col(f"{n}{s}") for s in _HALVES] for n in "ab")
-    return a.join(b, "key").where(distance(own, other) <= radius).select(*own, *other).distinct()
+    # Spark judges the size before explode(): it would broadcast what is many times larger after it.
+    return a.join(b.hint("merge"), "key").where(distance(own, other) <= radius).select(*own, *other).distinct()
 
 
 def near_fingerprints(queries: DataFrame, table: DataFrame, radius: int = RADIUS) -> DataFrame:
@@ -99,7 +100,7 @@ def with_near_counts(prints: DataFrame, asked: Column, name: str, radius: int =
     # Copies share a fingerprint, so its count is laid out several times and they choose one.
     near = near.select(F.col("a0").alias("f0"), F.col("a1").alias("f1"), name, F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt"))
     salted = prints.where(asked).withColumn("salt", (F.rand(1) * _SALTS).cast("int"))
-    found = salted.join(near, ["f0", "f1", "salt"]).drop("salt")
+    found = salted.join(near.hint("merge"), ["f0", "f1", "salt"]).drop("salt")
     return found.unionByName(prints.where(~asked).withColumn(name, F.lit(None).cast("long")))
 
 
