@@ -8,12 +8,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from salescast.operators import models
+from salescast.operators import demand_model, models
 from salescast.operators import orders as oops
 from salescast.operators.cell_boosting import BoostingSettings
 from salescast.plans import deal_jobs, text_jobs
 from salescast.streaming import jobs
-from salescast.streaming.order_uploads import UploadState, apply_upload, apply_uploads
+from salescast.streaming.order_uploads import UploadState, apply_upload, apply_uploads, deliveries
 from tests.compare import assert_same
 
 FAST_DEMAND = BoostingSettings(trees=5, depth=3, rate=0.1)
@@ -59,6 +59,22 @@ def test_order_arrival_stream(spark, sf_dir, duck, root):
     assert models.ModelStore(spark, f"{root}/models").versions("demand_bundle") == versions
 
 
+def test_later_uploads_stay_out_of_earlier_models(spark, tmp_path, root):
+    rows = [("a", "p", "2024-01-05", 1.0, None, 7, 1), ("b", "p", "2024-02-05", 2.0, None, 3, 2), ("a", "p", "2024-01-05", 1.0, None, 5, 3), ("c", "q", "2024-03-05", 3.0, None, 4, 4)]
+    schema = "customer_id string, product_id string, order_date string, quantity double, last_refill_date string, batch_id long, at long"
+    lines = spark.createDataFrame(rows, schema).withColumn("received_at", F.timestamp_seconds("at")).drop("at")
+    state = UploadState(spark, str(tmp_path / "state"))
+    found = deliveries(lines)
+    assert [b for b, *_ in found] == [7, 3, 5, 4] == apply_uploads(state, lines, found)
+    known = [{r.customer_id for r in state.read_history_after(b, part).collect()} for b, part, _ in found]
+    assert known == [{"a"}, {"a", "b"}, {"a", "b"}, {"a", "b", "c"}]
+
+    lines.write.parquet(str(tmp_path / "order_lines.parquet"))
+    jobs.order_arrival_stream(spark, str(tmp_path), root=root, settings=FAST_DEMAND)
+    bundles = models.ModelStore(spark, f"{root}/models").versions("demand_bundle")
+    assert [demand_model.load_demand_model(spark, b).dictionary.where("kind = 'customer'").count() for b in bundles] == [1, 2, 2, 3]
+
+
 def test_deal_arrival_stream(spark, sf_dir, duck, root):
     assert_same(jobs.deal_arrival_stream(spark, sf_dir, root=root, trees=5), duck, jobs.DEAL_ARRIVAL_STREAM_SQL)
     assert_same(deal_jobs.deal_upload_ingest(spark, sf_dir, root=root), duck, deal_jobs.DEAL_UPLOAD_INGEST_SQL)
